@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import marts, questions, star
-from starmart.sources.tables import read_table
+from starmart.functions.parsing import parse_whole
+from starmart.operators import audits
+from starmart.plans import marts, quality, questions, star
+from starmart.schemas import STAR_TABLES
+from starmart.sources.tables import read_table, write_table
+from starmart.sources.workspace import new_workspace
 
 
 def flat_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,3 +177,39 @@ def supplier_avg_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_supplier_country(spark: SparkSession, folder: str) -> DataFrame:
     return questions.sales_by_supplier_country(*_fsp(spark, folder))
+
+
+# --- audits and record checks -----------------------------------------------
+
+def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, folder, name) for name in STAR_TABLES}
+
+
+def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    star_tables = _star(spark, folder)
+    return audits.foreign_key_violations(star_tables["fact_sales"], star_tables)
+
+
+def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.primary_key_problems(_star(spark, folder))
+
+
+def column_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.column_contract_violations(_star(spark, folder))
+
+
+def validate_sale_records(spark: SparkSession, folder: str, quarantine_to: str | None = None) -> DataFrame:
+    """Rule counts; the quarantined records (with the rules they break) are
+    written to ``quarantine_to``, by default a fresh folder in the workspace."""
+    result = quality.validate_records(_t(spark, folder, "sale_records"))
+    target = quarantine_to or new_workspace(spark, "quarantine")
+    write_table(result.quarantined, target, "quarantined_sale_records")
+    return result.counts
+
+
+def dimension_conflict_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dimension_conflicts(flat_sales(spark, folder))
+
+
+def duplicate_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_sale_ids(_t(spark, folder, "sale_records"), parse_whole("id"))
