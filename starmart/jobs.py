@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.parsing import parse_whole
 from starmart.operators import audits
-from starmart.plans import marts, quality, questions, star
+from starmart.plans import analytics, marts, quality, questions, star
 from starmart.schemas import STAR_TABLES
 from starmart.sources.tables import read_table, write_table
 from starmart.sources.workspace import new_workspace
@@ -213,3 +213,45 @@ def dimension_conflict_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_sale_ids(_t(spark, folder, "sale_records"), parse_whole("id"))
+
+
+# --- analytics over the star -----------------------------------------------
+
+def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.seller_performance(_t(spark, folder, "fact_sales"), _t(spark, folder, "dim_seller"))
+
+
+def category_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_month_revenue(
+        _t(spark, folder, "fact_sales"), _t(spark, folder, "dim_product"), _t(spark, folder, "dim_date")
+    )
+
+
+def price_deviation_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_deviation_by_product(*_fp(spark, folder))
+
+
+def expired_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.expired_product_sales(
+        _t(spark, folder, "fact_sales"), _t(spark, folder, "dim_product"), _t(spark, folder, "dim_date")
+    )
+
+
+def monthly_seasonality_index(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_seasonality_index(*_fd(spark, folder))
+
+
+def revenue_trend_3m(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_trend_3m(*_fd(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_cohorts(*_fd(spark, folder))
+
+
+def product_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_revenue_pareto(*_fp(spark, folder))
+
+
+def rfm_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rfm_customer_segments(*_fd(spark, folder))

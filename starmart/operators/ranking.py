@@ -113,3 +113,55 @@ def top_k(df: DataFrame, value: str, name: str, k: int, descending: bool = True)
     order = v.desc_nulls_last() if descending else v.asc_nulls_last()
     ranked = df.where(v.isNotNull()).withColumn(name, F.rank().over(Window.orderBy(order)).cast("long"))
     return ranked.where(F.col(name) <= k)
+
+
+def running_total(
+    df: DataFrame,
+    order: str,
+    value: str,
+    name: str,
+    descending: bool = True,
+    ranges: int | None = None,
+    single_task_rows: int = 1_000_000,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows whose ``order`` is at
+    least as far along (ties included together, a RANGE frame), e.g. the
+    revenue of all products earning at least as much. NULL orders are excluded
+    from the frame of others and get the total of their own tie group.
+
+    Small inputs use one window; larger ones add a per-range offset to a
+    running sum inside each value range, as ``global_rank`` does.
+    """
+    spark = df.sparkSession
+    o = F.col(order)
+    sort = o.desc_nulls_last() if descending else o.asc_nulls_last()
+    frame = Window.orderBy(sort).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        return df.withColumn(name, F.sum(value).over(frame))
+
+    if ranges is None:
+        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    df = materialize(df)
+    proxy = _order_proxy(o, df.schema[order].dataType)
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(df.select(proxy.alias("_p")).where(F.col("_p").isNotNull()).approxQuantile("_p", probs, 0.001)))
+    cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array(F.lit(float("inf")))
+    ascending_range = F.size(F.filter(cut_array, lambda c: c < proxy))
+    n_ranges = len(cuts) + 1
+    in_order = (F.lit(n_ranges - 1) - ascending_range) if descending else ascending_range
+    ranged = df.withColumn(_RANGE, F.when(o.isNull(), F.lit(n_ranges)).otherwise(in_order).cast("int"))
+    local = ranged.withColumn(
+        "_local_total",
+        F.sum(value).over(
+            Window.partitionBy(_RANGE).orderBy(sort).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    per_range = ranged.groupBy(_RANGE).agg(F.sum(value).alias("_range_total"))
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per value range: bounded by ``ranges`` + 1, safe to broadcast.
+    offsets = per_range.select(_RANGE, F.sum("_range_total").over(before).alias("_offset"))
+    return (
+        local.join(F.broadcast(offsets), _RANGE)
+        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local_total"))
+        .drop(_RANGE, "_local_total", "_offset")
+    )
