@@ -9,10 +9,11 @@ the ingest step would; jobs that read the star use the stored tables as given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_whole
-from starmart.operators import audits
-from starmart.plans import analytics, marts, quality, questions, star
+from starmart.operators import audits, sketches
+from starmart.plans import analytics, history, marts, quality, questions, star
 from starmart.schemas import STAR_TABLES
 from starmart.sources.tables import read_table, write_table
 from starmart.sources.workspace import new_workspace
@@ -255,3 +256,40 @@ def product_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rfm_customer_segments(*_fd(spark, folder))
+
+
+# --- approximate answers -----------------------------------------------------
+
+def approx_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    flat = flat_sales(spark, folder)
+    return sketches.distinct_estimate(flat, ["customer_country"], "sale_customer_id", "customers")
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    fact = _t(spark, folder, "fact_sales").where("product_id IS NOT NULL")
+    return sketches.distinct_estimate(fact, ["product_id"], "customer_id", "buyers", row_count="facts")
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    fact, products = _fp(spark, folder)
+    priced = fact.select("product_id", "total_price").join(
+        products.select("product_id", F.col("category").alias("product_category")), "product_id"
+    )
+    return sketches.quantiles(
+        priced, ["product_category"], "total_price", [0.5, 0.9, 0.99], ["p50", "p90", "p99"]
+    )
+
+
+def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitters(_t(spark, folder, "fact_sales"), "product_id", "quantity", 0.01, "units_estimate")
+
+
+# --- history -----------------------------------------------------------------
+
+def customer_history_scd2(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build the versioned customer table, write it (replacing an earlier one)
+    under ``target`` (default: a fresh workspace folder) and return it."""
+    versions = history.customer_versions(flat_sales(spark, folder))
+    out = target or new_workspace(spark, "customer_history")
+    write_table(versions, out, "customer_history")
+    return read_table(spark, out, "customer_history")
