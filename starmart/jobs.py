@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import etl
 from starmart.functions.parsing import parse_whole
 from starmart.operators import audits, sketches
 from starmart.plans import analytics, history, marts, quality, questions, star
@@ -293,3 +294,21 @@ def customer_history_scd2(spark: SparkSession, folder: str, target: str | None =
     out = target or new_workspace(spark, "customer_history")
     write_table(versions, out, "customer_history")
     return read_table(spark, out, "customer_history")
+
+
+# --- pipelines over stored tables --------------------------------------------
+
+def build_star_schema(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Type the folder's sale records into a stored flat table, build the star
+    from it into ``target`` (default: a fresh workspace folder) and return the
+    row count of each written star table."""
+    out = target or new_workspace(spark, "star")
+    etl.ingest_raw_table(spark, read_table(spark, folder, "sale_records"), out)
+    return etl.counts_frame(spark, etl.build_star_schema(spark, out, out))
+
+
+def publish_sales_marts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the six marts of the folder's star into ``target`` (default: a
+    fresh workspace folder) and return each mart's row count."""
+    out = target or new_workspace(spark, "marts")
+    return etl.counts_frame(spark, etl.publish_sales_marts(spark, folder, out))

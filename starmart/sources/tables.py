@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,23 +32,53 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_table(df: DataFrame, folder: str, name: str, sort_by: list[str] | None = None) -> str:
-    """Replace table ``name`` in ``folder`` with ``df``.
+def stage_table(df: DataFrame, folder: str, name: str, sort_by: list[str] | None = None) -> tuple[str, int]:
+    """Write ``df`` to a fresh staging folder beside table ``name`` and return
+    (staging path, rows written). The count is taken while writing, so the
+    rows are computed once. Nothing under the real name changes.
 
-    The rows are written to ``<name>.parquet.<id>.tmp`` and renamed into place,
-    replacing the earlier table only after every task has finished. With
-    ``sort_by`` the files are range-partitioned and sorted on those keys, so
-    each file holds one key range and Parquet statistics allow row-group skipping.
+    With ``sort_by`` the files are range-partitioned and sorted on those keys,
+    so each file holds one key range and Parquet statistics allow row-group
+    skipping.
     """
-    spark = df.sparkSession
     target = table_path(folder, name)
     staging = f"{target}.{uuid.uuid4().hex}.tmp"
     out = df
     if sort_by:
         out = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+    # The counter sits after the range repartition: placed before it, it
+    # would also see the sampling pass.
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    out = out.observe(seen, F.count(F.lit(1)).alias("rows"))
     out.write.mode("errorifexists").parquet(staging)
-    swap_in(spark, staging, target)
-    return target
+    return staging, int(seen.get["rows"])
+
+
+def write_table(df: DataFrame, folder: str, name: str, sort_by: list[str] | None = None) -> str:
+    """Replace table ``name`` in ``folder`` with ``df``.
+
+    The rows are written to ``<name>.parquet.<id>.tmp`` and renamed into place,
+    replacing the earlier table only after every task has finished.
+    """
+    return write_table_counted(df, folder, name, sort_by)[0]
+
+
+def write_table_counted(
+    df: DataFrame, folder: str, name: str, sort_by: list[str] | None = None
+) -> tuple[str, int]:
+    """``write_table`` that also returns the number of rows written."""
+    staging, rows = stage_table(df, folder, name, sort_by)
+    target = table_path(folder, name)
+    swap_in(df.sparkSession, staging, target)
+    return target, rows
+
+
+def discard_staging(spark: SparkSession, staging: str) -> None:
+    """Remove a staging folder that this process wrote and will not use."""
+    jpath, fs = _fs(spark, staging)
+    if not str(staging).endswith(".tmp"):
+        raise ValueError(f"not a staging folder: {staging}")
+    fs.delete(jpath, True)
 
 
 def swap_in(spark: SparkSession, staging: str, target: str) -> None:
@@ -68,3 +99,38 @@ def swap_in(spark: SparkSession, staging: str, target: str) -> None:
         fs.delete(old, True)
     elif not fs.rename(jstaging, jtarget):
         raise OSError(f"cannot move {staging} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file (a run marker), replacing an earlier one."""
+    jpath, fs = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None when it does not exist."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def folder_fingerprint(spark: SparkSession, path: str) -> str:
+    """A cheap identity of an input folder: its path, total bytes, number of
+    files and folders and its modification time, from one metadata call."""
+    jpath, fs = _fs(spark, path)
+    summary = fs.getContentSummary(jpath)
+    status = fs.getFileStatus(jpath)
+    return (
+        f"{fs.makeQualified(jpath).toString()}|{summary.getLength()}|{summary.getFileCount()}|"
+        f"{summary.getDirectoryCount()}|{status.getModificationTime()}"
+    )
