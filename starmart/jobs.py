@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart import etl
 from starmart.functions.parsing import parse_whole
 from starmart.operators import audits, sketches
-from starmart.plans import analytics, history, marts, quality, questions, star
+from starmart.plans import analytics, baskets, history, marts, quality, questions, star
 from starmart.schemas import STAR_TABLES
 from starmart.sources.tables import read_table, write_table
 from starmart.sources.workspace import new_workspace
@@ -259,6 +259,10 @@ def rfm_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rfm_customer_segments(*_fd(spark, folder))
 
 
+def product_affinity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_affinity_pairs(_t(spark, folder, "fact_sales"))
+
+
 # --- approximate answers -----------------------------------------------------
 
 def approx_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
