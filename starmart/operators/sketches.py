@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.materialize import materialize
+from starmart.operators.totals import with_totals
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -79,7 +80,7 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, share: float, name: str)
     per_key = materialize(per_key)
     total = df.agg(F.sum(weight).alias("_total"))
     return (
-        per_key.crossJoin(F.broadcast(total))
+        with_totals(per_key, total)
         .where(F.col("_w").isNotNull() & (F.col("_w") >= F.col("_total") * F.lit(share)))
         .select(key, F.col("_w").cast("long").alias(name))
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import exact_mean, round_money, safe_ratio
 from starmart.functions.text import full_name, threshold_label
 from starmart.operators.ranking import global_rank
+from starmart.operators.totals import with_totals
 
 _MONEY_COLUMNS = {
     "total_revenue", "total_purchases", "avg_check", "monthly_revenue", "avg_order_size",
@@ -252,12 +253,11 @@ def product_quality_exact(product_sales: DataFrame) -> DataFrame:
     """Label each product of the product mart against the plain mean rating of
     the mart's products. ``rating * n >= sum`` is the exact form of
     ``rating >= sum / n``; a NULL rating is 'low'."""
-    # One-row aggregate: a fixed-size scalar joined to every product.
     stats = product_sales.agg(
         F.sum("avg_rating").alias("_rating_sum"), F.count("avg_rating").alias("_rated")
     )
     return (
-        product_sales.crossJoin(F.broadcast(stats))
+        with_totals(product_sales, stats)
         .withColumn(
             "rating_category",
             threshold_label(F.col("avg_rating") * F.col("_rated"), F.col("_rating_sum")),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import round_money
 from starmart.operators.ranking import top_k
+from starmart.operators.totals import with_totals
 from starmart.plans import marts
 
 
@@ -21,9 +22,8 @@ def _share(part: str, total: str) -> Column:
 
 
 def _with_grand_total(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Attach the sum of ``column`` over all rows (a one-row aggregate, broadcast)."""
-    total = df.agg(F.sum(column).alias(name))
-    return df.crossJoin(F.broadcast(total))
+    """Attach the sum of ``column`` over all rows."""
+    return with_totals(df, df.agg(F.sum(column).alias(name)))
 
 
 # --- products --------------------------------------------------------------
@@ -53,7 +53,7 @@ def product_ratings(fact: DataFrame, products: DataFrame) -> DataFrame:
 def rating_extremes(fact: DataFrame, products: DataFrame) -> DataFrame:
     rated = marts.product_totals(fact, products).where(F.col("avg_rating").isNotNull())
     bounds = rated.agg(F.max("avg_rating").alias("_hi"), F.min("avg_rating").alias("_lo"))
-    with_bounds = rated.crossJoin(F.broadcast(bounds))
+    with_bounds = with_totals(rated, bounds)
     cols = ["product_id", "extreme", "product_name", F.col("avg_rating").cast("double"),
             F.col("total_quantity").alias("total_sales_qty")]
     highest = with_bounds.where(F.col("avg_rating") == F.col("_hi")).withColumn("extreme", F.lit("highest"))
