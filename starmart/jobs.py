@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart import etl
 from starmart.functions.parsing import parse_whole
 from starmart.operators import audits, sketches
-from starmart.plans import analytics, baskets, history, marts, quality, questions, star
+from starmart.plans import analytics, baskets, history, marts, models, quality, questions, star
 from starmart.schemas import STAR_TABLES
 from starmart.sources.tables import read_table, write_table
 from starmart.sources.workspace import new_workspace
@@ -316,3 +316,14 @@ def publish_sales_marts(spark: SparkSession, folder: str, target: str | None = N
     fresh workspace folder) and return each mart's row count."""
     out = target or new_workspace(spark, "marts")
     return etl.counts_frame(spark, etl.publish_sales_marts(spark, folder, out))
+
+
+# --- fitted models -------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_segments_kmeans(*_fd(spark, folder))
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    fact, products = _fp(spark, folder)
+    return models.revenue_forecast(fact, products, _t(spark, folder, "dim_date"))
