@@ -251,6 +251,16 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_cohorts(*_fd(spark, folder))
 
 
+def category_supplier_mix(spark: SparkSession, folder: str) -> DataFrame:
+    fact, suppliers, products = _fsp(spark, folder)
+    return analytics.category_supplier_mix(fact, products, suppliers)
+
+
+def customer_repeat_interval(spark: SparkSession, folder: str) -> DataFrame:
+    fact, customers = _fc(spark, folder)
+    return analytics.customer_repeat_interval(fact, customers, _t(spark, folder, "dim_date"))
+
+
 def product_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_revenue_pareto(*_fp(spark, folder))
 
