@@ -261,6 +261,14 @@ def customer_repeat_interval(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_repeat_interval(fact, customers, _t(spark, folder, "dim_date"))
 
 
+def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.new_vs_returning_revenue(*_fd(spark, folder))
+
+
+def discounted_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.discounted_sales_by_month(*_fd(spark, folder))
+
+
 def product_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_revenue_pareto(*_fp(spark, folder))
 
