@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, mixing, secrets
+from starmart.llm import decontamination, mixing, quality, secrets, toxicity
+from starmart.llm.labels import fold
 from starmart.sources.tables import read_table
 
 
@@ -46,3 +47,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items, and where."""
     leaks = decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return leaks.select(F.col("key").alias("doc_id"), F.col("item").alias("item_id"), "start", "length", "similarity")
+
+
+def _scored(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
+    return (
+        docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. A quarter of the ids is never learned from."""
+    docs, held_out = read_table(spark, folder, "documents"), fold("doc_id", 4) == 2
+    model = toxicity.learn_toxicity(docs, read_table(spark, folder, "labels"), ~held_out)
+    return _scored(docs, toxicity.toxicity(model, docs["text"]), held_out)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good text. A fifth of the ids is never learned from."""
+    docs, held_out = read_table(spark, folder, "documents"), fold("doc_id", 5) == 0
+    model = quality.learn_quality(docs, read_table(spark, folder, "labels"), ~held_out)
+    return _scored(docs, quality.quality(model, docs["text"]), held_out)

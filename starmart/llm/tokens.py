@@ -30,6 +30,7 @@ class Words(NamedTuple):
     ends: np.ndarray
     data: np.ndarray  # UTF-8 bytes
     offsets: np.ndarray  # byte bounds of the texts
+    prefixes: tuple[np.ndarray, ...]  # hashes of each word's first bytes, for every length asked for
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -69,10 +70,16 @@ def column_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarra
         row = end
 
 
-def split_words(columns: Iterator[pa.Array]) -> Iterator[tuple[int, Words]]:
-    """(column number, words) for every slice of the given string columns."""
+def split_words(
+    columns: Iterator[pa.Array], letters_only: bool = False, prefixes: tuple[int, ...] = ()
+) -> Iterator[tuple[int, Words]]:
+    """(column number, words) for every slice of the given string columns. With
+    ``letters_only``, ASCII characters other than letters and digits also end a
+    word. A word no longer than a prefix length is its own prefix."""
     space = np.zeros(256, bool)
     space[[9, 10, 11, 12, 13, 32]] = True
+    if letters_only:
+        space[:128] = [not chr(i).isalnum() for i in range(128)]
     codes, inverse_base = _codes(), pow(_BASE, -1, 1 << 64)
     up = down = np.zeros(0, np.uint64)
     for number, column in enumerate(columns):
@@ -81,15 +88,16 @@ def split_words(columns: Iterator[pa.Array]) -> Iterator[tuple[int, Words]]:
                 up, down = _powers(_BASE, len(data)), _powers(inverse_base, len(data))
             inside = np.zeros(len(data) + 2, bool)
             inside[1:-1] = ~space[data]
-            edge = np.ones(len(data) + 1, bool)  # between texts every word ends
-            edge[:] = False
-            edge[offsets] = True
+            edge = np.zeros(len(data) + 1, bool)
+            edge[offsets] = True  # between texts every word ends
             starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
             ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
             sums = np.zeros(len(data) + 1, np.uint64)
             np.cumsum(codes[data] * up[:len(data)], out=sums[1:])
-            hashes = mix((sums[ends] - sums[starts]) * down[starts]) if len(starts) else np.zeros(0, np.uint64)
-            yield number, Words(first, hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
+            before, back = sums[starts], down[starts]
+            hashes = mix((sums[ends] - before) * back)
+            short = tuple(mix((sums[np.minimum(ends, starts + n)] - before) * back) for n in prefixes)
+            yield number, Words(first, hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets, short)
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,3 +118,21 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
         total += word * np.uint64(weight)
         weight = weight * _STEP % (1 << 64)
     return mix(total), out_bounds
+
+
+class Lookup:
+    """Positions of 64-bit keys in a sorted table. A bitmap spares most absent keys the search."""
+
+    def __init__(self, table: np.ndarray):
+        self.table = np.asarray(table, np.uint64)
+        self.shift = np.uint64(64 - max(16, min(26, int(len(self.table)).bit_length() + 4)))
+        self.seen = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.seen[self.table >> self.shift] = True
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(positions in ``keys`` that are in the table, where they are in it)."""
+        at = np.flatnonzero(self.seen[keys >> self.shift])
+        where = np.searchsorted(self.table, keys[at])
+        where[where == len(self.table)] = 0
+        there = self.table[where] == keys[at] if len(self.table) else np.zeros(0, bool)
+        return at[there], where[there]
