@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, mixing, quality, secrets, toxicity
+from starmart.llm import decontamination, embeddings, mixing, ngram_join, quality, secrets, toxicity
 from starmart.llm.labels import fold
 from starmart.sources.tables import read_table
 
@@ -68,3 +68,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), fold("doc_id", 5) == 0
     model = quality.learn_quality(docs, read_table(spark, folder, "labels"), ~held_out)
     return _scored(docs, quality.quality(model, docs["text"]), held_out)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all documents: each one's number of links and its group."""
+    joined = ngram_join.join_similar(read_table(spark, folder, "documents"))
+    return joined.select(F.col("key").alias("doc_id"), F.col("group_id").alias("class_id"), "n_links", F.col("first").alias("kept"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all vectors of a label: each one's number of links and its component."""
+    linked = embeddings.link_embeddings(read_table(spark, folder, "embeddings"))
+    return linked.select("vec_id", "n_links", F.col("group_id").alias("component_id"), F.col("first").alias("kept"))
