@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.links import FOUND, found_table, in_tile_pairs, summarise, with_groups
+from starmart.operators.materialize import materialize
 
 TILE_ROWS = 1024
 _PAIRS_AT_ONCE = 1 << 16
@@ -62,6 +63,7 @@ def link_embeddings(
         .agg(F.count(F.lit(1)).alias("copies"), F.any_value("label").alias("label"), F.any_value("vector").alias("vector"))
         .withColumn("set", F.xxhash64("label", F.size("vector")))
     )
+    distinct = materialize(distinct)
 
     def compare(task: pa.Table) -> pa.Table:
         sets, nodes, copies, side = (task[c].to_numpy() for c in ("set", "node", "copies", "side"))

@@ -23,34 +23,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the undirected edges (node, root): the
     lowest node it is connected with. Lowest nodes have no row of their own.
 
-    Alternates two steps that hang nodes onto the lowest neighbour, seen from
-    nodes above and from nodes below, until nothing changes. Each step joins
-    on stored minima, so Spark can split the rows of a node with many edges.
+    In every round each node keeps a link to its lowest neighbour below it,
+    links its other neighbours below to that one, and all links follow their
+    target's own link, until no link moves. Minima are stored before joining
+    on them, so Spark can split the rows of a node with many edges.
     """
-    edges = materialize(edges.where("node <> root").select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")).distinct())
-    before = None
+    pair = [F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")]
+    edges = materialize(edges.where("node <> root").select(*pair).distinct())
     while True:
-        both = edges.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = materialize(both.groupBy(F.col("node").alias("of")).agg(F.least(F.min("root"), F.col("of")).alias("least")))
-        above = materialize(both.join(least, F.col("node") == F.col("of")).where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
-        lowest = materialize(above.groupBy(F.col("node").alias("of")).agg(F.min("root").alias("least")))
-        hung = above.join(lowest, F.col("node") == F.col("of")).select(F.col("root").alias("node"), F.col("least").alias("root")).where("node <> root")
-        edges = materialize(hung.unionAll(lowest.select(F.col("of").alias("node"), F.col("least").alias("root"))).distinct())
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges
-        before = state
-
-
-def in_tile_pairs(rows: DataFrame, group: str, load: Column, most_load: int, most_rows: int) -> DataFrame:
+        least = materialize(edges.groupBy(F.col("node").alias("of")).agg(F.min("root").alias("least")))
+        others = edges.join(least, F.col("node") == F.col("of")).where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"), F.lit(True).alias("moved"))
+        links = others.unionAll(least.select("of", "least", F.lit(False)))
+        on = least.select(F.col("of").alias("at"), F.col("least").alias("next"))
+        edges = materialize(
+            links.join(on, F.col("root") == F.col("at"), "left")
+            .groupBy("node", F.coalesce("next", "root").alias("root")).agg(F.max(F.col("moved") | F.col("next").isNotNull()).alias("moved"))
+        )
+        if not edges.agg(F.max("moved")).first()[0]:
+            return edges.select("node", "root")
+
+
+def in_tile_pairs(
+    rows: DataFrame, group: str, load: Column, most_load: int, most_rows: int, narrow: DataFrame | None = None
+) -> DataFrame:
     """``rows`` with ``task`` and ``side``: rows of one group meet in at least
     one task, and no task gets much more than two tiles. A tile holds about
     ``most_rows`` rows and a ``load`` of ``most_load``. Groups of one tile
     share tasks; a group of several has a task for each pair of its tiles,
-    where ``side`` tells the tiles (0 and 1) apart."""
-    rows = materialize(rows.withColumn("_load", load))
+    where ``side`` tells the tiles (0 and 1) apart. The groups are measured on
+    ``narrow``, the same rows in fewer columns, if that is cheaper to read."""
     sizes = materialize(
-        rows.groupBy(F.col(group).alias("_group")).agg(F.sum("_load").alias("_loads"), F.count(F.lit(1)).alias("_rows"))
+        (rows if narrow is None else narrow).withColumn("_load", load).groupBy(F.col(group).alias("_group")).agg(F.sum("_load").alias("_loads"), F.count(F.lit(1)).alias("_rows"))
         .select("_group", F.greatest(F.ceil(F.col("_loads") / most_load), F.ceil(F.col("_rows") / most_rows), F.lit(1)).cast("int").alias("_tiles"), "_loads", "_rows")
     )
     small = sizes.where("_tiles = 1").agg(F.sum("_loads").alias("loads"), F.sum("_rows").alias("rows")).first()
@@ -64,7 +67,7 @@ def in_tile_pairs(rows: DataFrame, group: str, load: Column, most_load: int, mos
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
         .withColumn("task", F.when(F.col("_tiles") == 1, F.pmod(F.xxhash64("_group"), F.lit(shared)).cast("string")).otherwise(pair))
         .withColumn("side", F.when(F.col("_tile") > other, 1).when(F.col("_tile") < other, 0).otherwise(-1))
-        .drop("_group", "_tiles", "_loads", "_rows", "_load", "_tile", "_other")
+        .drop("_group", "_tiles", "_loads", "_rows", "_tile", "_other")
     )
 
 
@@ -94,6 +97,7 @@ def with_groups(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
     nothing. ``found`` holds the links between nodes. ``group_id`` is the
     smallest key connected with a row. ``first`` marks the rows of the group
     that have this key."""
+    found = materialize(found)
     roots = connected_components(found.select("node", "root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = (
@@ -103,7 +107,7 @@ def with_groups(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
     )
     nodes = materialize(nodes)
     groups = materialize(nodes.groupBy("root").agg(F.min("least").alias("group_id")))
-    nodes = materialize(nodes.join(groups, "root").select(F.col("node").alias("_node"), "n_links", "group_id"))
+    nodes = nodes.join(groups, "root").select(F.col("node").alias("_node"), "n_links", "group_id")
     return rows.join(nodes, F.col("node") == F.col("_node"), "left").select(
         key, "node", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.when(F.col("_node").isNull(), F.col(key)).otherwise(F.col("group_id")).alias("group_id"),

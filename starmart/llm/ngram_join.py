@@ -106,11 +106,10 @@ def join_similar(
     )
     candidates = connected_components(banded.join(leads, F.col("band") == F.col("of")).select("node", "root"))
     together = candidates.unionAll(candidates.select(F.col("root").alias("node"), "root").distinct())
-    members = texts.select("node", "copies", "runs", F.col("text_hash").alias("_hash")).join(together, "node")
-    wanted = materialize(members)
+    members = materialize(texts.select("node", "copies", "runs", F.col("text_hash").alias("_hash")).join(together, "node"))
     bodies = docs.select(F.xxhash64(text_of(docs, text)).alias("text_hash"), text_of(docs, text).alias("body"))
     full = (
-        bodies.join(wanted, F.col("text_hash") == F.col("_hash"))
+        bodies.join(members, F.col("text_hash") == F.col("_hash"))
         .groupBy("node").agg(*[F.first(c).alias(c) for c in ("copies", "runs", "root", "body")])
     )
 
@@ -125,10 +124,11 @@ def join_similar(
             parts.append(summarise(similar_sets(*runs, threshold), nodes[of], copies[of], side[of]))
         return found_table(parts)
 
-    found = in_tile_pairs(full, "root", F.col("runs"), TILE_SHINGLES, TILE_ROWS).groupBy("task").applyInArrow(verify, FOUND)
+    tiles = in_tile_pairs(full, "root", F.col("runs"), TILE_SHINGLES, TILE_ROWS, narrow=members)
+    found = tiles.groupBy("task").applyInArrow(verify, FOUND)
     # Rows without an id come last, so a group is named after one that has an id.
     rows = signed.select(F.struct(F.col("key").isNull().alias("no_key"), "key", "text_hash").alias("id"), "node")
-    return with_groups(rows, materialize(found), "id").select("id.key", "id.text_hash", "n_links", F.col("group_id.key").alias("group_id"), "first")
+    return with_groups(rows, found, "id").select("id.key", "id.text_hash", "n_links", F.col("group_id.key").alias("group_id"), "first")
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, embeddings, mixing, ngram_join, quality, secrets, toxicity
+from starmart.llm import decontamination, embeddings, licenses, mixing, ngram_join, passages, quality, secrets, suffix_tree, toxicity
 from starmart.llm.labels import fold
 from starmart.sources.tables import read_table
 
@@ -80,3 +80,25 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all vectors of a label: each one's number of links and its component."""
     linked = embeddings.link_embeddings(read_table(spark, folder, "embeddings"))
     return linked.select("vec_id", "n_links", F.col("group_id").alias("component_id"), F.col("first").alias("kept"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a model of the corpus, beside a
+    plain word-frequency model. A seventh of the ids is never learned from."""
+    docs, held_out = read_table(spark, folder, "documents"), F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    model = suffix_tree.learn(docs.where(~held_out).select("text"))
+    scored = suffix_tree.score(docs, model, [docs["doc_id"], held_out.alias("held_out")])
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that a document shares with an earlier one."""
+    found = passages.find_repeats(read_table(spark, folder, "documents"))
+    return found.withColumnsRenamed({"doc": "doc_id", "other": "other_doc_id", "start": "start_word", "end": "end_word"})
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents carry a notice of which licence family."""
+    docs = read_table(spark, folder, "documents")
+    found = licenses.find_licenses(docs, licenses.learn_licenses(docs))
+    return found.select(F.col("key").alias("doc_id"), "place", "family", "chance", "match", "sentence")
