@@ -25,12 +25,13 @@ def money_double(c: Column | str, places: int = 2) -> Column:
     return F.round(_col(c), places).cast("double")
 
 
-def exact_mean(total: Column | str, n: Column | str) -> Column:
-    """Decimal mean ``total / n`` with twelve fractional digits (NULL when n is 0
-    or NULL); rounding it to cents afterwards is exact for any realistic n."""
-    return F.try_divide(_col(total), _col(n).cast("decimal(20,0)"))
-
-
 def safe_ratio(total: Column | str, n: Column | str, places: int = 2) -> Column:
-    """Rounded ``total / n``; NULL when either side is NULL or n is 0."""
-    return F.round(exact_mean(total, n), places)
+    """``total / n`` rounded half away from zero; NULL when either side is NULL or n is 0.
+
+    ``total`` may have at most ``places`` fractional digits. It is divided as a
+    whole number of the last place, so no digit is lost before rounding.
+    """
+    units = F.abs(_col(total)) * F.lit(10 ** places)
+    n = F.nullif(_col(n), F.lit(0)).cast("decimal(18,0)")
+    whole = F.call_function("div", units * 2 + n, n * 2)
+    return F.round(F.sign(_col(total)).cast("decimal(1,0)") * whole / F.lit(10 ** places).cast(f"decimal({places + 1},0)"), places)

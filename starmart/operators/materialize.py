@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster uses for checkpoints, if one is configured."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints that the session names. A local session
+    without one gets a fresh temporary folder; a cluster must name one."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="starmart-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several later reads.
-
-    With a checkpoint folder configured the rows are written there (reliable
-    checkpoint: lineage is cut and a lost executor does not force a recompute);
-    otherwise ``df`` is returned unchanged and each read recomputes it, which is
-    still correct because every plan in this library is deterministic.
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    """Compute ``df`` once for several later reads. The rows are written to the
+    shared checkpoint folder, so a lost executor does not force a recompute."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

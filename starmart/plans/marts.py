@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact_mean, round_money, safe_ratio
+from starmart.functions.money import round_money, safe_ratio
 from starmart.functions.text import full_name, threshold_label
 from starmart.operators.ranking import global_rank
 from starmart.operators.totals import with_totals
@@ -155,7 +155,7 @@ def time_sales_exact(fact: DataFrame, dates: DataFrame) -> DataFrame:
         "revenue_exact",
         round_money("revenue_exact").alias("monthly_revenue"),
         "monthly_orders",
-        round_money(exact_mean("revenue_exact", "priced_orders")).alias("avg_order_size"),
+        safe_ratio("revenue_exact", "priced_orders").alias("avg_order_size"),
         round_money(year_total).alias("yearly_revenue"),
     )
 
@@ -228,7 +228,7 @@ def supplier_totals(fact: DataFrame, suppliers: DataFrame, products: DataFrame)
             "supplier_id",
         )
         .withColumn("total_revenue", round_money("revenue_exact"))
-        .withColumn("avg_product_price", round_money(exact_mean("_price_sum", "_priced")))
+        .withColumn("avg_product_price", safe_ratio("_price_sum", "_priced"))
     )
     return joined
 

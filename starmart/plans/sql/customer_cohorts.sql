@@ -1,7 +1,7 @@
 -- Monthly retention of customer cohorts.
 WITH a AS (
   SELECT DISTINCT f.customer_id, date_trunc('month', d.full_date) AS month
-  FROM fact_sales f JOIN dim_date d USING (date_id) WHERE f.customer_id IS NOT NULL
+  FROM fact_sales f JOIN dim_date d USING (date_id) WHERE f.customer_id IS NOT NULL AND d.full_date IS NOT NULL
 ), c AS (SELECT customer_id, min(month) AS cohort FROM a GROUP BY customer_id),
 s AS (SELECT cohort, count(*) AS size FROM c GROUP BY cohort)
 SELECT CAST(c.cohort AS DATE) AS cohort_month,

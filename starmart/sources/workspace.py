@@ -1,14 +1,8 @@
-"""Where jobs that produce files write when the caller gives no location.
-
-On a cluster that is the shared folder named by ``spark.checkpoint.dir``; a
-job refuses to guess a machine-local folder there. A local session (master
-``local[...]``) without a checkpoint folder gets a fresh temporary folder,
-which also becomes its checkpoint folder.
-"""
+"""Where jobs that produce files write when the caller gives no location:
+beside the checkpoints, in the folder that ``checkpoint_dir`` finds."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,14 +11,7 @@ from starmart.operators.materialize import checkpoint_dir
 
 
 def output_root(spark: SparkSession) -> str:
-    found = checkpoint_dir(spark)
-    if found:
-        return found.rstrip("/") + "/starmart"
-    if spark.sparkContext.master.startswith("local"):
-        base = tempfile.mkdtemp(prefix="starmart-")
-        spark.sparkContext.setCheckpointDir(base + "/checkpoints")
-        return base
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output location")
+    return checkpoint_dir(spark).rstrip("/") + "/starmart"
 
 
 def new_workspace(spark: SparkSession, job: str) -> str:
