@@ -1,11 +1,10 @@
-"""Materialising intermediate results and checking sizes before a broadcast."""
+"""Storing intermediate results that are read more than once."""
 
 from __future__ import annotations
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -27,11 +26,3 @@ def materialize(df: DataFrame) -> DataFrame:
     shared checkpoint folder, so a lost executor does not force a recompute."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows``
-    rows; larger inputs are returned unmarked and joined by shuffle. The check
-    reads at most ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

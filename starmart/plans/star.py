@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_field, us_date
 from starmart.operators.dedup import first_by_order
-from starmart.operators.materialize import broadcast_if_small
 from starmart.operators.ranking import global_rank
 from starmart.schemas import (
     CUSTOMER_ATTRS,
@@ -33,8 +32,6 @@ from starmart.schemas import (
 
 # Largest dimension this library broadcasts into the fact lookup; bigger ones
 # are joined by shuffle.
-LOOKUP_BROADCAST_ROWS = 2_000_000
-
 
 def typed_sale_records(raw: DataFrame) -> DataFrame:
     """The flat sales table: numeric fields parsed leniently, text and dates as
@@ -125,15 +122,9 @@ def fact_sales(flat: DataFrame, dates: DataFrame, stores: DataFrame, suppliers:
     ``suppliers`` name and their id). A NULL date or name never matches, so it
     gives a NULL key.
     """
-    date_keys = broadcast_if_small(
-        dates.select(F.col("full_date").alias("_sale_day"), "date_id"), LOOKUP_BROADCAST_ROWS
-    )
-    store_keys = broadcast_if_small(
-        stores.select(F.col("name").alias("store_name"), "store_id"), LOOKUP_BROADCAST_ROWS
-    )
-    supplier_keys = broadcast_if_small(
-        suppliers.select(F.col("name").alias("supplier_name"), "supplier_id"), LOOKUP_BROADCAST_ROWS
-    )
+    date_keys = dates.select(F.col("full_date").alias("_sale_day"), "date_id")
+    store_keys = stores.select(F.col("name").alias("store_name"), "store_id")
+    supplier_keys = suppliers.select(F.col("name").alias("supplier_name"), "supplier_id")
     records = flat.select(
         F.col("id").alias("sale_id"),
         us_date("sale_date").alias("_sale_day"),
