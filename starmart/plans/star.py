@@ -30,8 +30,6 @@ from starmart.schemas import (
     SUPPLIER_ATTRS,
 )
 
-# Largest dimension this library broadcasts into the fact lookup; bigger ones
-# are joined by shuffle.
 
 def typed_sale_records(raw: DataFrame) -> DataFrame:
     """The flat sales table: numeric fields parsed leniently, text and dates as
