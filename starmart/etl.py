@@ -24,7 +24,7 @@ from starmart.schemas import DIMENSION_TABLES, MART_SORT_KEYS, MART_TABLES, STAR
 from starmart.sources.csv import read_sale_csv
 from starmart.sources.tables import (
     discard_staging,
-    folder_fingerprint,
+    files_fingerprint,
     path_exists,
     read_table,
     read_text,
@@ -46,14 +46,14 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 # --- ingest -----------------------------------------------------------------
 
-def convert_sale_files(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+def convert_sale_files(spark: SparkSession, source: str | list[str], target: str) -> dict[str, int]:
     """Copy the multi-line CSV files once into a Parquet table of raw text
     records (``sale_records``) that later jobs read in parallel splits."""
     _, rows = write_table_counted(read_sale_csv(spark, source), target, RAW_COPY_TABLE)
     return {RAW_COPY_TABLE: rows}
 
 
-def ingest_sale_files(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+def ingest_sale_files(spark: SparkSession, source: str | list[str], target: str) -> dict[str, int]:
     """Read the CSV files under ``source``, type them and replace the flat
     table in ``target``; returns {'flat_sales': rows loaded}."""
     flat = star.typed_sale_records(read_sale_csv(spark, source))
@@ -138,8 +138,13 @@ STEPS = ("ingest", "star", "marts")
 STEP_TABLES = {"ingest": [FLAT_TABLE], "star": STAR_TABLES, "marts": []}
 
 
+def _held(target: str) -> str:
+    """Where the flat table waits until the star built from it has passed its checks."""
+    return f"{target.rstrip('/')}/_etl_state"
+
+
 def _marker_path(target: str, step: str) -> str:
-    return f"{target.rstrip('/')}/_etl_state/{step}.json"
+    return f"{_held(target)}/{step}.json"
 
 
 def _completed(spark: SparkSession, target: str, step: str, fingerprint: str) -> dict[str, int] | None:
@@ -151,23 +156,36 @@ def _completed(spark: SparkSession, target: str, step: str, fingerprint: str) ->
         return None
     counts = marker["counts"]
     for name in STEP_TABLES[step] or [n for n, c in counts.items() if c]:
-        if not path_exists(spark, table_path(target, name)):
+        held = step == "ingest" and path_exists(spark, table_path(_held(target), name))
+        if not held and not path_exists(spark, table_path(target, name)):
             return None
     return {k: int(v) for k, v in counts.items()}
 
 
-def run_sales_etl(spark: SparkSession, source: str, target: str, resume: bool = False) -> dict[str, int]:
-    """CSV files under ``source`` -> flat table, star and marts in ``target``.
+def _build_checked_star(spark: SparkSession, target: str) -> dict[str, int]:
+    """Build the star from the waiting flat table, then publish that table too.
+    A stopped run may have published it already."""
+    held = table_path(_held(target), FLAT_TABLE)
+    if not path_exists(spark, held):
+        return build_star_schema(spark, target, target)
+    counts = build_star_schema(spark, _held(target), target)
+    swap_in(spark, held, table_path(target, FLAT_TABLE))
+    return counts
+
+
+def run_sales_etl(spark: SparkSession, source: str | list[str], target: str, resume: bool = False) -> dict[str, int]:
+    """CSV files of ``source`` (a folder, a glob or a list of them) -> flat
+    table, star and marts in ``target``.
 
     Returns the rows written per table: the flat table, the seven star tables
     and the six marts (an empty mart is listed with 0). Key checks run before
-    any star table is replaced. With ``resume`` completed steps of an earlier
+    any table is replaced. With ``resume`` completed steps of an earlier
     run on the same input are kept instead of redone.
     """
-    fingerprint = folder_fingerprint(spark, source)
+    fingerprint = files_fingerprint(spark, source)
     runners = {
-        "ingest": lambda: ingest_sale_files(spark, source, target),
-        "star": lambda: build_star_schema(spark, target, target),
+        "ingest": lambda: ingest_sale_files(spark, source, _held(target)),
+        "star": lambda: _build_checked_star(spark, target),
         "marts": lambda: publish_sales_marts(spark, target, target),
     }
     counts: dict[str, int] = {}
@@ -186,7 +204,7 @@ def run_sales_etl(spark: SparkSession, source: str, target: str, resume: bool =
     return counts
 
 
-def resume_sales_etl(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+def resume_sales_etl(spark: SparkSession, source: str | list[str], target: str) -> dict[str, int]:
     """Finish a run of ``run_sales_etl`` that stopped part-way.
 
     Tables left missing, stale or half-written by the stopped run are

@@ -193,19 +193,25 @@ def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.primary_key_problems(_star(spark, folder))
+    """NULL and repeated keys of the fact. Such keys in a dimension make the star
+    invalid: then ``StarIntegrityError`` is raised."""
+    star_tables = _star(spark, folder)
+    audits.assert_dimension_keys({name: df for name, df in star_tables.items() if name != "fact_sales"})
+    return audits.primary_key_problems(star_tables)
 
 
 def column_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.column_contract_violations(_star(spark, folder))
 
 
-def validate_sale_records(spark: SparkSession, folder: str, quarantine_to: str | None = None) -> DataFrame:
-    """Rule counts; the quarantined records (with the rules they break) are
-    written to ``quarantine_to``, by default a fresh folder in the workspace."""
+def validate_sale_records(spark: SparkSession, folder: str, write_to: str | None = None) -> DataFrame:
+    """Rule counts. Into ``write_to``, by default a fresh folder in the workspace,
+    go ``quarantined_sale_records`` (as read, with the rules they break) and
+    ``accepted_sale_records`` (all others, typed)."""
     result = quality.validate_records(_t(spark, folder, "sale_records"))
-    target = quarantine_to or new_workspace(spark, "quarantine")
+    target = write_to or new_workspace(spark, "validation")
     write_table(result.quarantined, target, "quarantined_sale_records")
+    write_table(result.accepted, target, "accepted_sale_records")
     return result.counts
 
 

@@ -19,8 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import parse_field, us_date
+from starmart.functions.parsing import us_date
 from starmart.functions.text import record_digest
+from starmart.plans.star import typed_sale_records
 from starmart.schemas import (
     CUSTOMER_ATTRS,
     FLAT_NUMERIC_TYPES,
@@ -43,16 +44,16 @@ RULES = [
 @dataclass
 class Validation:
     counts: DataFrame       # (rule, violations), all rules present
-    quarantined: DataFrame  # typed fatal records with the names of the rules they break
+    quarantined: DataFrame  # fatal records as read, with the names of the rules they break
     accepted: DataFrame     # typed records that pass on unchanged
 
 
 def _rule_checks() -> dict[str, Column]:
-    """Rule name -> boolean column over typed columns plus the raw text of each
-    numeric field as ``_raw_<name>``."""
+    """Rule name -> boolean column over typed columns plus the fields as read in
+    the struct ``_raw``."""
     unparsed = reduce(
         lambda a, b: a | b,
-        [F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull() for c in FLAT_NUMERIC_TYPES],
+        [F.col(f"_raw.{c}").isNotNull() & F.col(c).isNull() for c in FLAT_NUMERIC_TYPES],
     )
     return {
         "missing_sale_id": F.col("id").isNull(),
@@ -68,14 +69,8 @@ def _rule_checks() -> dict[str, Column]:
 
 def validate_records(raw: DataFrame) -> Validation:
     """Type the raw records once, flag every rule per record, and split them."""
-    typed_cols = [
-        parse_field(c, FLAT_NUMERIC_TYPES[c]).alias(c) if c in FLAT_NUMERIC_TYPES else F.col(c)
-        for c in RAW_FIELDS
-    ] + [F.col(c) for c in SOURCE_FIELDS]
-    raw_numbers = [F.col(c).alias(f"_raw_{c}") for c in FLAT_NUMERIC_TYPES]
-    flag_cols = [f"_rule_{n}" for n in RULES]
     checks = _rule_checks()
-    flagged = raw.select(*typed_cols, *raw_numbers).select(
+    flagged = typed_sale_records(raw, F.struct(*RAW_FIELDS).alias("_raw")).select(
         "*", *[checks[n].alias(f"_rule_{n}") for n in RULES]
     )
     counts = flagged.agg(*[F.count_if(F.col(f"_rule_{n}")).alias(n) for n in RULES])
@@ -84,9 +79,8 @@ def validate_records(raw: DataFrame) -> Validation:
         F.array(*[F.when(F.col(f"_rule_{n}"), F.lit(n)) for n in RULES]), lambda x: x.isNotNull()
     )
     fatal = reduce(lambda a, b: a | b, [F.col(f"_rule_{n}") for n in FATAL_RULES])
-    helper_cols = flag_cols + [f"_raw_{c}" for c in FLAT_NUMERIC_TYPES]
-    quarantined = flagged.where(fatal).withColumn("broken_rules", broken).drop(*helper_cols)
-    accepted = flagged.where(~fatal).drop(*helper_cols)
+    quarantined = flagged.where(fatal).select("_raw.*", *SOURCE_FIELDS, broken.alias("broken_rules"))
+    accepted = flagged.where(~fatal).select(*RAW_FIELDS, *SOURCE_FIELDS)
     return Validation(counts, quarantined, accepted)
 
 

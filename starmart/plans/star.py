@@ -31,15 +31,16 @@ from starmart.schemas import (
 )
 
 
-def typed_sale_records(raw: DataFrame) -> DataFrame:
+def typed_sale_records(raw: DataFrame, *more: Column) -> DataFrame:
     """The flat sales table: numeric fields parsed leniently, text and dates as
-    read, source columns kept. One output row per input record."""
+    read, source columns and any ``more`` columns kept. One output row per input
+    record."""
     cols: list[Column] = []
     for c in RAW_FIELDS:
         dtype = FLAT_NUMERIC_TYPES.get(c)
         cols.append(parse_field(c, dtype).alias(c) if dtype is not None else F.col(c))
     cols += [F.col(c) for c in SOURCE_FIELDS]
-    return raw.select(*cols)
+    return raw.select(*cols, *more)
 
 
 def dim_date(flat: DataFrame) -> DataFrame:

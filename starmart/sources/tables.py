@@ -7,6 +7,9 @@ stopped half-way never leaves a half-written table under the real name.
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +35,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what lies in a folder, in name order; none if it does not exist."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(f"{path}/{status.getPath().getName()}" for status in fs.listStatus(jpath))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; ``target`` must not exist, its parent may be missing."""
+    jsource, fs = _fs(spark, source)
+    jtarget, _ = _fs(spark, target)
+    fs.mkdirs(jtarget.getParent())
+    if fs.exists(jtarget) or not fs.rename(jsource, jtarget):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet and return its number of rows, counted by the same job."""
+    # A counter before a range repartition would also see its sampling pass.
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(seen.get["rows"])
+
+
 def stage_table(df: DataFrame, folder: str, name: str, sort_by: list[str] | None = None) -> tuple[str, int]:
     """Write ``df`` to a fresh staging folder beside table ``name`` and return
     (staging path, rows written). The count is taken while writing, so the
@@ -46,12 +74,7 @@ def stage_table(df: DataFrame, folder: str, name: str, sort_by: list[str] | None
     out = df
     if sort_by:
         out = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    # The counter sits after the range repartition: placed before it, it
-    # would also see the sampling pass.
-    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    out = out.observe(seen, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("errorifexists").parquet(staging)
-    return staging, int(seen.get["rows"])
+    return staging, write_counted(out, staging)
 
 
 def write_table(df: DataFrame, folder: str, name: str, sort_by: list[str] | None = None) -> str:
@@ -124,13 +147,30 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def folder_fingerprint(spark: SparkSession, path: str) -> str:
-    """A cheap identity of an input folder: its path, total bytes, number of
-    files and folders and its modification time, from one metadata call."""
-    jpath, fs = _fs(spark, path)
-    summary = fs.getContentSummary(jpath)
-    status = fs.getFileStatus(jpath)
-    return (
-        f"{fs.makeQualified(jpath).toString()}|{summary.getLength()}|{summary.getFileCount()}|"
-        f"{summary.getDirectoryCount()}|{status.getModificationTime()}"
-    )
+def files_fingerprint(spark: SparkSession, paths: str | list[str]) -> str:
+    """An identity of the files under folders, globs or file paths: a digest of
+    every file's path, length and modification time."""
+    lines = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        jpath, fs = _fs(spark, path)
+        for match in fs.globStatus(jpath) or []:
+            files = fs.listFiles(match.getPath(), True)
+            while files.hasNext():
+                f = files.next()
+                lines.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    if not lines:
+        raise FileNotFoundError(f"no files under {paths}")
+    return hashlib.sha256("\n".join(sorted(lines)).encode()).hexdigest()
+
+
+def shared_folder(spark: SparkSession, paths: str | list[str]) -> str:
+    """The deepest folder that holds all files of the given folders, globs and
+    file paths, as an absolute path without scheme."""
+    folders = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        jpath, fs = _fs(spark, path)
+        full = str(fs.makeQualified(jpath).toUri().getPath())
+        fixed = re.split(r"[*?\[{]", full)[0]
+        is_folder = fixed == full and fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+        folders.append(full if is_folder else posixpath.dirname(fixed))
+    return posixpath.commonpath(folders)
