@@ -1,108 +1,65 @@
-"""Global ranking and gapless ids without a single-partition window.
-
-``Window.orderBy(...)`` with no partition moves every row into one task. That
-is fine for a top-k (Spark keeps only k rows per partition before the move),
-but not for ranking every customer or numbering a growing dimension. Here rows
-are split into value ranges whose cut points come from ``approxQuantile`` and
-are fixed as literals, so equal values always share a range and re-running a
-lost task gives the same split. Each range is ranked by an ordinary
-partitioned window, and a range's offset is the number of rows (or distinct
-values) in the ranges before it, taken from a per-range count whose size is
-bounded by the number of ranges.
+"""Global ranking, gapless ids and running totals without a one-task window.
+
+``Window.orderBy(...)`` with no partition moves every row into one task. Here
+the rows are first reduced to one row per distinct value, so a value shared by
+a third of all rows is one row. The distinct values are range-partitioned in
+sort order and stored with their partition's number. Running sums inside each
+partition, plus the totals of the partitions before it, then give every value
+its place, and a join brings that back to the rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.operators.materialize import materialize
 
-_RANGE = "_rank_range"
+
+def _sorted_by(value: str, descending: bool, nulls_first: bool) -> Column:
+    v = F.col(value)
+    if descending:
+        return v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
+    return v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
 
 
-def _order_proxy(c: Column, dtype: T.DataType) -> Column:
-    """A double that is weakly monotone in the value's sort order."""
-    if isinstance(dtype, T.StringType):
-        # The first six UTF-8 bytes as a number: byte order is Spark's string order,
-        # and strings sharing a prefix share a range.
-        prefix = F.substring(F.encode(c, "UTF-8"), 1, 6)
-        return F.conv(F.rpad(F.hex(prefix), 12, "0"), 16, 10).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    return c.cast("double")
+def _with_running_sum(df: DataFrame, value: str, order: Column, amount: Column, name: str, inclusive: bool) -> DataFrame:
+    """Add ``name``: ``amount`` (an aggregate of the rows that share a value)
+    summed over all values before a row's own in ``order``, its own included if
+    ``inclusive``."""
+    df = materialize(df)
+    per_value = df.groupBy(value).agg(amount.alias("_amount"))
+    placed = materialize(per_value.repartitionByRange(order).withColumn("_part", F.spark_partition_id()))
+
+    # One row per partition, so this window and the broadcast stay small.
+    parts = placed.groupBy("_part").agg(F.sum("_amount").alias("_sum"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.sum("_sum").over(earlier).alias("_offset"))
+
+    so_far = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    zero = F.lit(0)
+    sums = (
+        placed.withColumn("_local", F.sum("_amount").over(so_far))
+        .join(F.broadcast(offsets), "_part")
+        .select(
+            F.col(value).alias("_value"),
+            F.when(F.col("_local").isNull(), F.col("_offset")).otherwise(F.col("_local") + F.coalesce("_offset", zero)).alias(name),
+        )
+    )
+    return df.join(sums, df[value].eqNullSafe(sums["_value"])).drop("_value")
 
 
 def global_rank(
-    df: DataFrame,
-    value: str,
-    name: str,
-    descending: bool = True,
-    nulls_first: bool | None = None,
-    dense: bool = False,
-    ranges: int | None = None,
-    relative_error: float = 0.001,
-    single_task_rows: int = 1_000_000,
+    df: DataFrame, value: str, name: str, descending: bool = True, nulls_first: bool | None = None, dense: bool = False
 ) -> DataFrame:
     """Add ``name``: ``rank()`` (or ``dense_rank()``) of ``value`` over the whole
     DataFrame, ties sharing a rank. NULLs go last unless ``nulls_first``; by
     default they are last for a descending and first for an ascending rank, as
-    in SQL. The result equals ``rank().over(Window.orderBy(...))``.
-
-    An input proven to hold at most ``single_task_rows`` rows is ranked by that
-    plain window in one task (cheaper than finding cut points); anything larger
-    is ranked range by range.
-    """
-    spark = df.sparkSession
-    if nulls_first is None:
-        nulls_first = not descending
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dtype = df.schema[value].dataType
-    v = F.col(value)
-    order = (v.desc_nulls_first() if descending else v.asc_nulls_first()) if nulls_first else (
-        v.desc_nulls_last() if descending else v.asc_nulls_last()
-    )
-    local_fn = F.dense_rank() if dense else F.rank()
-    if df.limit(single_task_rows + 1).count() <= single_task_rows:
-        return df.withColumn(name, local_fn.over(Window.orderBy(order)).cast("long"))
-
-    df = materialize(df)
-    proxy = _order_proxy(v, dtype)
-
-    cuts: list[float] = []
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        probe = df.select(proxy.alias("_p")).where(F.col("_p").isNotNull())
-        cuts = sorted(set(probe.approxQuantile("_p", probs, relative_error)))
-    if cuts:
-        cut_array = F.array(*[F.lit(c) for c in cuts])
-        ascending_range = F.size(F.filter(cut_array, lambda c: c < proxy))
-    else:
-        ascending_range = F.lit(0)
-    n_ranges = len(cuts) + 1
-    # Position of a row's range in rank order: NULLs form a range of their own.
-    in_order = (F.lit(n_ranges - 1) - ascending_range) if descending else ascending_range
-    null_pos = F.lit(-1) if nulls_first else F.lit(n_ranges)
-    ranged = df.withColumn(_RANGE, F.when(v.isNull(), null_pos).otherwise(in_order).cast("int"))
-
-    local = ranged.withColumn("_local_rank", local_fn.over(Window.partitionBy(_RANGE).orderBy(order)))
-
-    size = F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0)) if dense else F.count(F.lit(1))
-    per_range = ranged.groupBy(_RANGE).agg(size.alias("_size"))
-    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per value range: bounded by ``ranges`` + 1, safe to broadcast.
-    offsets = per_range.select(
-        _RANGE, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
-    return (
-        local.join(F.broadcast(offsets), _RANGE)
-        .withColumn(name, (F.col("_offset") + F.col("_local_rank")).cast("long"))
-        .drop(_RANGE, "_local_rank", "_offset")
-    )
+    in SQL. The result equals ``rank().over(Window.orderBy(...))``."""
+    order = _sorted_by(value, descending, not descending if nulls_first is None else nulls_first)
+    size = F.max(F.lit(1)) if dense else F.count(F.lit(1))
+    before = _with_running_sum(df, value, order, size.cast("long"), name, inclusive=False)
+    return before.withColumn(name, F.coalesce(name, F.lit(0)) + F.lit(1).cast("long"))
 
 
 def top_k(df: DataFrame, value: str, name: str, k: int, descending: bool = True) -> DataFrame:
@@ -115,53 +72,8 @@ def top_k(df: DataFrame, value: str, name: str, k: int, descending: bool = True)
     return ranked.where(F.col(name) <= k)
 
 
-def running_total(
-    df: DataFrame,
-    order: str,
-    value: str,
-    name: str,
-    descending: bool = True,
-    ranges: int | None = None,
-    single_task_rows: int = 1_000_000,
-) -> DataFrame:
+def running_total(df: DataFrame, order: str, value: str, name: str, descending: bool = True) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows whose ``order`` is at
     least as far along (ties included together, a RANGE frame), e.g. the
-    revenue of all products earning at least as much. NULL orders are excluded
-    from the frame of others and get the total of their own tie group.
-
-    Small inputs use one window; larger ones add a per-range offset to a
-    running sum inside each value range, as ``global_rank`` does.
-    """
-    spark = df.sparkSession
-    o = F.col(order)
-    sort = o.desc_nulls_last() if descending else o.asc_nulls_last()
-    frame = Window.orderBy(sort).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    if df.limit(single_task_rows + 1).count() <= single_task_rows:
-        return df.withColumn(name, F.sum(value).over(frame))
-
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    df = materialize(df)
-    proxy = _order_proxy(o, df.schema[order].dataType)
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(df.select(proxy.alias("_p")).where(F.col("_p").isNotNull()).approxQuantile("_p", probs, 0.001)))
-    cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array(F.lit(float("inf")))
-    ascending_range = F.size(F.filter(cut_array, lambda c: c < proxy))
-    n_ranges = len(cuts) + 1
-    in_order = (F.lit(n_ranges - 1) - ascending_range) if descending else ascending_range
-    ranged = df.withColumn(_RANGE, F.when(o.isNull(), F.lit(n_ranges)).otherwise(in_order).cast("int"))
-    local = ranged.withColumn(
-        "_local_total",
-        F.sum(value).over(
-            Window.partitionBy(_RANGE).orderBy(sort).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    per_range = ranged.groupBy(_RANGE).agg(F.sum(value).alias("_range_total"))
-    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per value range: bounded by ``ranges`` + 1, safe to broadcast.
-    offsets = per_range.select(_RANGE, F.sum("_range_total").over(before).alias("_offset"))
-    return (
-        local.join(F.broadcast(offsets), _RANGE)
-        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local_total"))
-        .drop(_RANGE, "_local_total", "_offset")
-    )
+    revenue of all products earning at least as much. NULL orders come last."""
+    return _with_running_sum(df, order, _sorted_by(order, descending, False), F.sum(value), name, inclusive=True)
