@@ -42,3 +42,11 @@ def spark():
 def scratch(spark):
     base = spark.conf.get("starmart.tests.scratch")
     return tempfile.mkdtemp(prefix="case-", dir=base)
+
+
+@pytest.fixture(scope="module")
+def many_partitions(spark):
+    """Keep small test inputs in several partitions instead of merging them into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -13,7 +13,7 @@ SHARED = "A long prefix that every one of these names shares, number "
 
 
 @pytest.fixture(scope="module")
-def rows(spark):
+def rows(spark, many_partitions):
     """A third of all rows share one value; some values are NULL."""
     def row(n):
         v = None if n % 50 == 0 else 7 if n % 3 == 0 else n * 7919 % 1000
