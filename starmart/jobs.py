@@ -2,7 +2,7 @@
 
 Each function takes a SparkSession and the folder holding the tables
 (``sale_records.parquet``, ``fact_sales.parquet``, ``dim_*.parquet``) and
-returns a lazy DataFrame. Jobs that read ``sale_records`` type it first, as
+returns a DataFrame. Jobs that read ``sale_records`` type it first, as
 the ingest step would; jobs that read the star use the stored tables as given.
 """
 
