@@ -74,13 +74,13 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, share: float, name: str)
 
     The per-key sums are one map-side-combined aggregation (one partial row per
     key and partition), and are exact, which is within any error bound; the
-    total is a sum over those per-key rows.
+    total is a sum over those per-key rows. Rows without a key count towards
+    the total only.
     """
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(weight).alias("_w"))
-    per_key = materialize(per_key)
-    total = df.agg(F.sum(weight).alias("_total"))
+    per_key = materialize(df.groupBy(key).agg(F.sum(weight).alias("_w")))
+    total = per_key.agg(F.sum("_w").alias("_total"))
     return (
         with_totals(per_key, total)
-        .where(F.col("_w").isNotNull() & (F.col("_w") >= F.col("_total") * F.lit(share)))
+        .where(F.col(key).isNotNull() & (F.col("_w") >= F.col("_total") * F.lit(share)))
         .select(key, F.col("_w").cast("long").alias(name))
     )
