@@ -8,15 +8,20 @@ parent. A word is scored in the state of the longest kept suffix of what
 precedes it. At the root, all words of the corpus have their own probability, and words
 never seen share one (Good-Turing).
 
-Frequencies are relative to the corpus, so by construction at most
-``1 / least_share`` contexts of a length and ``COMMON`` words can pass: those
-are sent to every task. All other words are looked up by a shuffle join, in
-which no key is frequent.
+The chance of a word after a context follows from the run of words alone, so
+the log probability of a text is a sum of one weight for every run in it. The
+weights are a stored table that grows with the corpus. Only those of runs that
+make up at least one in ``COMMON`` of the corpus are sent to every task, so their
+number is bounded. All others are looked up by a shuffle join, in which no key
+is frequent. Bitmaps of fixed size spare runs that are in no table the shuffle;
+when they fill up, more runs are shuffled, but none is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,24 +35,21 @@ from starmart.operators.materialize import materialize
 
 COMMON = 1 << 20
 LONGEST = 3
-SLOTS = 1 << 20
+FILTER_PARTS, PART_BITS = 8, 19
 _END = np.uint64(0x5851F42D4C957F2D)
 _NEXT = np.uint64(0xD1342543DE82EF95)
 
 
 class Corpus(NamedTuple):
-    """What was learned. ``counts`` (word, n) holds every word of the corpus."""
+    """What was learned, in stored tables."""
 
-    counts: DataFrame
     tokens: int
     distinct: int
     unseen: float  # probability that the next word is a new one
-    words: np.ndarray  # common words and their counts
-    frequency: np.ndarray
-    contexts: np.ndarray  # kept contexts and the share each leaves to its parent
-    rest: np.ndarray
-    followed: np.ndarray  # (context, next word) and the probability it adds
-    adds: np.ndarray
+    counts: DataFrame  # (run, n) of every word of the corpus
+    contexts: DataFrame  # (run, n, rest): kept contexts and the share each leaves to its parent
+    followed: DataFrame  # (run, n, adds, weight): context and next word, and the probability it adds
+    weights: DataFrame  # (run, n, known, plain, tree): what each word or run adds to the scores of a text
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +66,27 @@ def _longer(runs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return out
 
 
-def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs >> np.uint64(44)).astype(np.int64)
+def _filter(runs: DataFrame) -> np.ndarray:
+    """A bitmap of the first bits of the column ``run``."""
+    def fill(part: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << PART_BITS, bool)
+        bits[_bit(part["run"].to_numpy().view(np.uint64)) & ((1 << PART_BITS) - 1)] = True
+        return pa.table({"part": part["part"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    out = np.zeros((1 << FILTER_PARTS, 1 << PART_BITS - 3), np.uint8)
+    parts = runs.select(F.shiftrightunsigned("run", 64 - FILTER_PARTS).cast("int").alias("part"), "run")
+    for row in parts.groupBy("part").applyInArrow(fill, "part int, bits binary").toLocalIterator():
+        out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def _bit(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(64 - FILTER_PARTS - PART_BITS)).astype(np.int64)
+
+
+def _may_hold(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    at = _bit(runs)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,59 +94,44 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         yield _tokens(words)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for tokens, _ in _texts(batches):
-        held.append(tokens)
+def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and word pairs with their counts."""
+    words, pairs, size = [], [], 0
+    for tokens, place in _texts(batches):
+        words.append(tokens)
+        pairs.append(_longer(tokens, tokens)[place > 0])
         size += len(tokens)
         if size > 2_000_000:
-            yield _counted(np.concatenate(held))
-            held, size = [], 0
-    if held:
-        yield _counted(np.concatenate(held))
-
-
-def _counted(tokens: np.ndarray) -> pa.RecordBatch:
-    word, n = np.unique(tokens, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+            yield from (_counted(words, False), _counted(pairs, True))
+            words, pairs, size = [], [], 0
+    if size:
+        yield from (_counted(words, False), _counted(pairs, True))
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many word pairs of a task fall into each of ``SLOTS`` hash slots, as rows of 4096 slots."""
-    total = np.zeros(SLOTS, np.int64)
-    for tokens, place in _texts(batches):
-        total += np.bincount(_slot(_longer(tokens, tokens)[place > 0]), minlength=SLOTS)
-    if total.any():
-        parts = total.astype(np.uint32).reshape(-1, 4096)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "slots"])
+def _counted(runs: list[np.ndarray], pair: bool) -> pa.RecordBatch:
+    run, n = np.unique(np.concatenate(runs), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(run), pair)), pa.array(run.view(np.int64)), pa.array(n)], ["pair", "run", "n"])
 
 
-def learn(texts: DataFrame, least_share: float = 2.0 ** -17, least_gain: float = 30.0) -> Corpus:
-    """Learn from the one column of ``texts``. A context counts if it and a next word make up at
-    least ``least_share`` of the corpus, and is kept if its own distribution
-    raises the log-likelihood of the corpus by ``least_gain``."""
-    counts = materialize(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+def learn(texts: DataFrame, least_count: int = 16, least_gain: float = 30.0) -> Corpus:
+    """Learn from the one column of ``texts``. A context counts if it and a next word occur
+    at least ``least_count`` times, whatever the size of the corpus (16 times give a share to
+    about a quarter), and is kept if its own distribution raises the
+    log-likelihood of the corpus by ``least_gain``."""
+    short = materialize(
+        texts.mapInArrow(_count_short, "pair boolean, run long, n long").groupBy("pair", "run").agg(F.sum("n").alias("n"))
+        .where(~F.col("pair") | (F.col("n") >= least_count))
+    )
+    counts = short.where(~F.col("pair")).select("run", "n")
     tokens, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    common = counts.where(F.col("n") * COMMON >= tokens).toArrow()
-    words, frequency = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    order = np.argsort(words)
-    words, frequency = words[order], frequency[order]
-    least = max(2, int(np.ceil(least_share * tokens)))
-
-    def add_up(part: pa.Table) -> pa.Table:
-        slots = sum(np.frombuffer(p.as_py(), np.uint32).astype(np.int64) for p in part["slots"])
-        return pa.table({"part": part["part"][:1], "busy": [np.packbits(slots >= least).tobytes()]})
-
-    busy = np.zeros((SLOTS // 4096, 512), np.uint8)
-    for row in texts.mapInArrow(_count_slots, "part int, slots binary").groupBy("part").applyInArrow(add_up, "part int, busy binary").collect():
-        busy[row["part"]] = np.frombuffer(row["busy"], np.uint8)
+    unseen = (once + 1) / (tokens + 2)
+    often = _filter(short.where("pair").select("run"))
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs of two words or more, if all word pairs in them may be frequent."""
-        often = np.unpackbits(busy.ravel()).astype(bool)
         for tokens, place in _texts(batches):
             runs = _longer(tokens, tokens)
-            pair = often[_slot(runs)] & (place > 0)
+            pair = _may_hold(often, runs) & (place > 0)
             usable, shorter = pair, tokens
             for length in range(1, LONGEST + 1):
                 at = np.flatnonzero(usable)
@@ -136,82 +142,84 @@ def learn(texts: DataFrame, least_share: float = 2.0 ** -17, least_gain: float =
                 usable = pair & np.append(False, usable[:-1]) & (place > length)
                 shorter, runs = runs, _longer(runs, tokens)
 
-    found = (
+    found = materialize(
         texts.mapInArrow(count_runs, "run long, context long, parent long, n long, length long")
         .groupBy("run").agg(F.sum("n").alias("n"), *[F.any_value(c).alias(c) for c in ("context", "parent", "length")])
-        .where(F.col("n") >= least).toArrow()
+        .where(F.col("n") >= least_count)
+    )
+    total = float(max(tokens, 1))
+    # A frequent run consists of frequent runs, so every context and parent is listed one level up.
+    level = counts.where(F.col("n") >= least_count).select("run", "n", F.lit(total).alias("n_parent"), (F.col("n") / total * (1 - unseen)).alias("chance"))
+    contexts, followed = [], []
+    for length in range(1, LONGEST + 1):
+        kept, level = _grow(found.where(F.col("length") == length), level, least_gain)
+        contexts.append(kept)
+        followed.append(level.where("adds is not null").select("run", "n", "adds", "weight"))
+    contexts, followed = reduce(DataFrame.unionAll, contexts), reduce(DataFrame.unionAll, followed)
+    zero = F.lit(0.0)
+    weights = (
+        counts.select("run", "n", F.lit(1).alias("known"), F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("plain"), F.log10(F.col("n") / total * (1 - unseen)).alias("tree"))
+        .unionAll(contexts.select("run", "n", F.lit(0), zero, F.log10("rest")))
+        .unionAll(followed.select("run", "n", F.lit(0), zero, "weight"))
+        .groupBy("run").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "plain", "tree")])
+    )
+    return Corpus(tokens, distinct, unseen, counts, contexts, followed, materialize(weights))
+
+
+def _grow(found: DataFrame, shorter: DataFrame, least_gain: float) -> tuple[DataFrame, DataFrame]:
+    """The contexts to keep among those of ``found``, and its runs with the chance of their last word.
+    ``shorter`` has the runs with one word less."""
+    runs = found.join(shorter.select(F.col("run").alias("parent"), F.col("n").alias("n_parent"), F.col("chance").alias("chance_parent")), "parent")
+    n, own, other = F.col("n"), F.col("own"), F.col("other")
+    listed = runs.groupBy("context").agg(
+        F.sum("n").alias("own"), F.sum("n_parent").alias("other"), F.count(F.lit(1)).alias("nexts"), F.sum(n * F.log(n / F.col("n_parent"))).alias("gain"),
     )
-    return Corpus(counts, tokens, distinct, (once + 1) / (tokens + 2), words, frequency, *_kept(found, words, frequency, tokens, least_gain))
-
-
-def _kept(found: pa.Table, words: np.ndarray, frequency: np.ndarray, tokens: int, least_gain: float) -> tuple[np.ndarray, ...]:
-    run, context, parent = (found[c].to_numpy().view(np.uint64) for c in ("run", "context", "parent"))
-    n, length = found["n"].to_numpy(), found["length"].to_numpy()
-    names, times = np.concatenate([words, run]), np.concatenate([frequency, n])
-    order = np.argsort(names)
-    names, times = names[order], times[order]
-    # A frequent run consists of frequent runs, so every context and parent is listed.
-    share = n / times[np.searchsorted(names, context)] if len(n) else np.zeros(0)
-    by_run = np.argsort(run)
-    before = np.zeros(len(n))
-    one = length == 1
-    before[one] = times[np.searchsorted(names, parent[one])] / tokens
-    before[~one] = share[by_run][np.searchsorted(run[by_run], parent[~one])]
-    contexts, of = np.unique(context, return_inverse=True)
-    total = times[np.searchsorted(names, contexts)]
-    own, other = np.bincount(of, share, len(contexts)), np.bincount(of, before, len(contexts))
-    gain = np.bincount(of, n * np.log(share / before), len(contexts)) if len(n) else np.zeros(0)
-    left, left_before = np.maximum(1 - own, 1e-12), np.maximum(1 - other, 1e-12)
-    keep = gain + total * left * np.log(left / left_before) >= least_gain
-    adds = (n - 0.5) / total[of]
-    rest = 1 - np.bincount(of, adds, len(contexts))
-    listed = keep[of]
-    order = np.argsort(run[listed])
-    return contexts[keep], rest[keep], run[listed][order], adds[listed][order]
+    of = listed.join(shorter.select(F.col("run").alias("context"), "n", F.col("n_parent").alias("wider")), "context")
+    left, left_before = F.greatest(1 - own / n, F.lit(1e-12)), F.greatest(1 - other / F.col("wider"), F.lit(1e-12))
+    gain = F.col("gain") + own * F.log(F.col("wider") / n) + n * left * F.log(left / left_before)
+    kept = materialize(of.where(gain >= least_gain).select(F.col("context").alias("run"), "n", (1 - (own - 0.5 * F.col("nexts")) / n).alias("rest")))
+    rest, before = F.col("rest"), F.col("chance_parent")
+    adds = (n - 0.5) / F.col("n_context")
+    chance = F.coalesce(before * rest + adds, before)
+    grown = runs.join(kept.select(F.col("run").alias("context"), F.col("n").alias("n_context"), "rest"), "context", "left")
+    return kept, materialize(grown.select("run", "n", "n_parent", chance.alias("chance"), adds.alias("adds"), F.log10(chance / before / rest).alias("weight")))
 
 
 def _scores(model: Corpus):
-    tokens_n, distinct, unseen = model.tokens, model.distinct, model.unseen
-    words, frequency, contexts, rest, followed, adds = model[4:]
+    common = F.col("n") * COMMON >= model.tokens
+    table = model.weights.where(common).orderBy(F.col("run") < 0, "run").toArrow()
+    runs = table["run"].to_numpy().view(np.uint64)
+    known, plain, tree = (table[c].to_numpy() for c in ("known", "plain", "tree"))
+    others = _filter(model.weights.where(~common & (F.col("known") == 0)).select("run"))
 
     def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """Per text: tokens, common tokens, the log probabilities of the common tokens at the root with and
-        without the tree, what the tree leaves the other tokens, and those tokens."""
-        known, states, pairs = Lookup(words), Lookup(contexts), Lookup(followed)
+        """Per text: tokens, how many of them are common, the scores of the common words and runs, and the
+        words and runs to look up."""
+        sent = Lookup(runs)
         for column in columns:
-            parts = []
-            for _, slice_ in split_words(iter([column])):
-                tokens, place = _tokens(slice_)
-                text = np.cumsum(place == 0) - 1
-                at, where = known.find(tokens)
-                common = np.zeros(len(tokens), bool)
-                common[at] = True
-                chance = np.ones(len(tokens))
-                chance[at] = frequency[where] / tokens_n * (1 - unseen)
-                plain = np.zeros(len(tokens))
-                plain[at] = np.log10((frequency[where] + 1) / (tokens_n + distinct + 1))
-                runs = tokens
-                for length in range(1, LONGEST + 1):
-                    longer = _longer(runs, tokens)
-                    here, state = states.find(runs[:-1])
-                    inside = place[here + 1] >= length
-                    chance[here[inside] + 1] *= rest[state[inside]]
-                    here, pair = pairs.find(longer)
-                    inside = place[here] >= length
-                    chance[here[inside]] += adds[pair[inside]]
-                    runs = longer
-                n = int(text[-1]) + 1
-                sums = [np.bincount(text, x, n) for x in (np.ones(len(text)), common, plain, np.log10(chance))]
-                rare = ~common
-                parts.append((sums, tokens[rare].view(np.int64), np.bincount(text, rare, n).astype(np.int64)))
-            if not parts:
-                yield pa.array([], pa.struct([("tokens", pa.int64()), ("common", pa.int64()), ("plain", pa.float64()), ("tree", pa.float64()), ("rare", pa.list_(pa.int64()))]))
-                continue
-            sums = [np.concatenate([p[0][i] for p in parts]) for i in range(4)]
-            bounds = np.concatenate([[0], np.cumsum(np.concatenate([p[2] for p in parts]))])
-            rare = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([p[1] for p in parts])))
+            sums, rare, counts = np.zeros((4, len(column))), [np.zeros(0, np.uint64)], np.zeros(len(column), np.int64)
+            for _, words in split_words(iter([column])):
+                tokens, place = _tokens(words)
+                text = words.first + np.cumsum(place == 0) - 1
+                sums[0] += np.bincount(text, minlength=len(column))
+                run, of, more = tokens, [], []
+                for length in range(LONGEST + 1):
+                    at, where = sent.find(run)
+                    inside = place[at] >= length
+                    at, where = at[inside], where[inside]
+                    for i, values in enumerate((known, plain, tree) if length == 0 else (tree,)):
+                        sums[i + 1 if length == 0 else 3] += np.bincount(text[at], values[where], len(column))
+                    look_up = _may_hold(others, run) & (place >= length) if length else np.ones(len(tokens), bool)
+                    look_up[at] = False
+                    of.append(text[look_up])
+                    more.append(run[look_up])
+                    run = _longer(run, tokens)
+                of = np.concatenate(of)
+                rare.append(np.concatenate(more)[np.argsort(of, kind="stable")])
+                counts += np.bincount(of, minlength=len(column))
+            listed = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(np.concatenate(rare).view(np.int64)))
             yield pa.StructArray.from_arrays(
-                [pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3]), rare],
+                [pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3]), listed],
                 ["tokens", "common", "plain", "tree", "rare"],
             )
 
@@ -228,18 +236,16 @@ def score(docs: DataFrame, model: Corpus, keep: list[Column], text: str = "text"
     rows without an id too."""
     rows = docs.select(F.struct(*keep).alias("kept"), _scores(model)(text_of(docs, text)).alias("s"))
     rows = materialize(rows.select("kept", "s.*", F.monotonically_increasing_id().alias("row")))
-    n = F.coalesce("n", F.lit(0))
-    rare_counts = model.counts.where(F.col("n") * COMMON < model.tokens)
-    chance = F.when(n > 0, n / F.lit(float(max(model.tokens, 1))) * (1 - model.unseen)).otherwise(F.lit(model.unseen))
+    weights = model.weights.where(F.col("n") * COMMON < model.tokens).drop("n")
     rare = (
-        rows.select("row", F.explode("rare").alias("word")).join(rare_counts, "word", "left")
-        .groupBy(F.col("row").alias("of")).agg(
-            F.count("n").alias("known"), F.sum(F.log10((n + 1) / F.lit(float(model.tokens + model.distinct + 1)))).alias("more_plain"),
-            F.sum(F.log10(chance)).alias("more_tree"),
-        )
+        rows.select("row", F.explode("rare").alias("run")).join(weights.withColumnsRenamed({"plain": "w_plain", "tree": "w_tree"}), "run")
+        .groupBy(F.col("row").alias("of")).agg(F.sum("known").alias("known"), F.sum("w_plain").alias("more_plain"), F.sum("w_tree").alias("more_tree"))
     )
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
+    n_known = plus("common", "known")
+    new = F.col("tokens") - n_known
     return rows.join(rare, F.col("row") == F.col("of"), "left").select(
-        "kept.*", F.col("tokens").alias("n_tokens"), plus("common", "known").alias("n_known"),
-        plus("plain", "more_plain").alias("base_score"), plus("tree", "more_tree").alias("score"),
+        "kept.*", F.col("tokens").alias("n_tokens"), n_known.alias("n_known"),
+        (plus("plain", "more_plain") - new * math.log10(max(model.tokens, 1) + model.distinct + 1)).alias("base_score"),
+        (plus("tree", "more_tree") + new * math.log10(model.unseen)).alias("score"),
     )
