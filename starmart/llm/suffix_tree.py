@@ -29,13 +29,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.bitmaps import bitmap, may_hold
 from starmart.llm.documents import text_of
 from starmart.llm.tokens import Lookup, Words, mix, split_words
 from starmart.operators.materialize import materialize
 
 COMMON = 1 << 20
 LONGEST = 3
-FILTER_PARTS, PART_BITS = 8, 19
+BATCH_TOKENS = 2_000_000
+COUNT_PARTS = 10
 _END = np.uint64(0x5851F42D4C957F2D)
 _NEXT = np.uint64(0xD1342543DE82EF95)
 
@@ -66,51 +68,56 @@ def _longer(runs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return out
 
 
-def _filter(runs: DataFrame) -> np.ndarray:
-    """A bitmap of the first bits of the column ``run``."""
-    def fill(part: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << PART_BITS, bool)
-        bits[_bit(part["run"].to_numpy().view(np.uint64)) & ((1 << PART_BITS) - 1)] = True
-        return pa.table({"part": part["part"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    out = np.zeros((1 << FILTER_PARTS, 1 << PART_BITS - 3), np.uint8)
-    parts = runs.select(F.shiftrightunsigned("run", 64 - FILTER_PARTS).cast("int").alias("part"), "run")
-    for row in parts.groupBy("part").applyInArrow(fill, "part int, bits binary").toLocalIterator():
-        out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return out.ravel()
-
-
-def _bit(runs: np.ndarray) -> np.ndarray:
-    return (runs >> np.uint64(64 - FILTER_PARTS - PART_BITS)).astype(np.int64)
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens and places of many texts at once, so that each run is counted in few rows."""
+    held, size = [], 0
+    for _, words in split_words(b.column(0) for b in batches):
+        held.append(_tokens(words))
+        size += len(held[-1][0])
+        if size > BATCH_TOKENS:
+            yield tuple(np.concatenate(x) for x in zip(*held))
+            held, size = [], 0
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held))
 
 
-def _may_hold(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    at = _bit(runs)
-    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tokens, _ in _texts(batches):
+        word, n = np.unique(tokens, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["run", "n"])
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for _, words in split_words(b.column(0) for b in batches):
-        yield _tokens(words)
+def _runs(tokens: np.ndarray, place: np.ndarray, often: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(length of the context, runs, runs one shorter, where a run ends) for runs of which all word pairs may be frequent."""
+    runs, shorter = _longer(tokens, tokens), tokens
+    pair = usable = (place > 0) if often is None else may_hold(often, runs) & (place > 0)
+    for length in range(1, LONGEST + 1):
+        yield length, runs, shorter, np.flatnonzero(usable)
+        usable = pair & np.append(False, usable[:-1]) & (place > length)
+        shorter, runs = runs, _longer(runs, tokens)
 
 
-def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and word pairs with their counts."""
-    words, pairs, size = [], [], 0
-    for tokens, place in _texts(batches):
-        words.append(tokens)
-        pairs.append(_longer(tokens, tokens)[place > 0])
-        size += len(tokens)
-        if size > 2_000_000:
-            yield from (_counted(words, False), _counted(pairs, True))
-            words, pairs, size = [], [], 0
-    if size:
-        yield from (_counted(words, False), _counted(pairs, True))
+def _frequent(texts: DataFrame, least_count: int, often: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap of the frequent word pairs or, given that, of the frequent longer runs. Runs are
+    told apart by 42 bits here, so a few others may pass."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, place in _texts(batches):
+            found = [runs[at] for length, runs, _, at in _runs(tokens, place, often) if (length == 1) == (often is None)]
+            run, n = np.unique(np.concatenate(found) >> np.uint64(32 - COUNT_PARTS), return_counts=True)
+            cuts = np.searchsorted(run, np.arange((1 << COUNT_PARTS) + 1, dtype=np.uint64) << np.uint64(32))
+            run, n = run.astype(np.uint32), n.astype(np.uint32)
+            parts = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *[pa.array([x[cuts[p]:cuts[p + 1]].tobytes() for p in parts], pa.binary()) for x in (run, n)]], ["part", "runs", "n"])
 
+    def add_up(part: pa.Table) -> pa.Table:
+        run, n = (np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in part[c]]) for c in ("runs", "n"))
+        run, of = np.unique(run, return_inverse=True)
+        run = run[np.bincount(of, n) >= least_count].astype(np.uint64)
+        high = np.uint64(part["part"][0].as_py() << 32)
+        return pa.table({"run": pa.array(((run | high) << np.uint64(32 - COUNT_PARTS)).view(np.int64))})
 
-def _counted(runs: list[np.ndarray], pair: bool) -> pa.RecordBatch:
-    run, n = np.unique(np.concatenate(runs), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(run), pair)), pa.array(run.view(np.int64)), pa.array(n)], ["pair", "run", "n"])
+    counted = texts.mapInArrow(count, "part int, runs binary, n binary")
+    return bitmap(counted.groupBy("part").applyInArrow(add_up, "run long"))
 
 
 def learn(texts: DataFrame, least_count: int = 16, least_gain: float = 30.0) -> Corpus:
@@ -118,29 +125,22 @@ def learn(texts: DataFrame, least_count: int = 16, least_gain: float = 30.0) ->
     at least ``least_count`` times, whatever the size of the corpus (16 times give a share to
     about a quarter), and is kept if its own distribution raises the
     log-likelihood of the corpus by ``least_gain``."""
-    short = materialize(
-        texts.mapInArrow(_count_short, "pair boolean, run long, n long").groupBy("pair", "run").agg(F.sum("n").alias("n"))
-        .where(~F.col("pair") | (F.col("n") >= least_count))
-    )
-    counts = short.where(~F.col("pair")).select("run", "n")
+    counts = materialize(texts.mapInArrow(_count_words, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")))
     tokens, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
     unseen = (once + 1) / (tokens + 2)
-    often = _filter(short.where("pair").select("run"))
+    pairs = _frequent(texts, least_count)
+    longer = _frequent(texts, least_count, pairs)
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of two words or more, if all word pairs in them may be frequent."""
+        """Runs of two words or more that may be frequent."""
         for tokens, place in _texts(batches):
-            runs = _longer(tokens, tokens)
-            pair = _may_hold(often, runs) & (place > 0)
-            usable, shorter = pair, tokens
-            for length in range(1, LONGEST + 1):
-                at = np.flatnonzero(usable)
+            for length, runs, shorter, at in _runs(tokens, place, pairs):
+                if length > 1:
+                    at = at[may_hold(longer, runs[at])]
                 run, first, n = np.unique(runs[at], return_index=True, return_counts=True)
                 at = at[first]
                 columns = [run, shorter[at - 1], shorter[at]]
                 yield pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(n), pa.array(np.full(len(n), length))], ["run", "context", "parent", "n", "length"])
-                usable = pair & np.append(False, usable[:-1]) & (place > length)
-                shorter, runs = runs, _longer(runs, tokens)
 
     found = materialize(
         texts.mapInArrow(count_runs, "run long, context long, parent long, n long, length long")
@@ -190,7 +190,7 @@ def _scores(model: Corpus):
     table = model.weights.where(common).orderBy(F.col("run") < 0, "run").toArrow()
     runs = table["run"].to_numpy().view(np.uint64)
     known, plain, tree = (table[c].to_numpy() for c in ("known", "plain", "tree"))
-    others = _filter(model.weights.where(~common & (F.col("known") == 0)).select("run"))
+    others = bitmap(model.weights.where(~common & (F.col("known") == 0)).select("run"))
 
     def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Per text: tokens, how many of them are common, the scores of the common words and runs, and the
@@ -209,7 +209,7 @@ def _scores(model: Corpus):
                     at, where = at[inside], where[inside]
                     for i, values in enumerate((known, plain, tree) if length == 0 else (tree,)):
                         sums[i + 1 if length == 0 else 3] += np.bincount(text[at], values[where], len(column))
-                    look_up = _may_hold(others, run) & (place >= length) if length else np.ones(len(tokens), bool)
+                    look_up = may_hold(others, run) & (place >= length) if length else np.ones(len(tokens), bool)
                     look_up[at] = False
                     of.append(text[look_up])
                     more.append(run[look_up])
