@@ -7,10 +7,12 @@ the operator's whole result in compact columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, embeddings, licenses, mixing, ngram_join, passages, quality, secrets, suffix_tree, toxicity
+from starmart.llm import alignment, decontamination, embeddings, hard_negatives, licenses, mixing, ngram_join, passages, quality, secrets, suffix_tree, token_counts, toxicity
 from starmart.llm.labels import fold
 from starmart.sources.tables import read_table
 
@@ -102,3 +104,35 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = licenses.find_licenses(docs, licenses.learn_licenses(docs))
     return found.select(F.col("key").alias("doc_id"), "place", "family", "chance", "match", "sentence")
+
+
+def _vocabulary(name: str) -> str:
+    """A public tokenizer's file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model match in
+    each document, with a digest of the groups for comparing runs."""
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def token_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it exceeds a
+    context of 512 tokens."""
+    docs = read_table(spark, folder, "documents")
+    counted = docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(docs["text"], _vocabulary("byte_bpe_50k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. The label of every seventh
+    vector moves on by one first, so that positives are not all near copies."""
+    vectors = read_table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
