@@ -9,7 +9,9 @@ tokens that belong together. All intervals of one depth are searched at once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,6 +27,8 @@ from starmart.sources.workspace import new_workspace
 
 #: Texts are aligned together up to about this many characters.
 SLICE = 1 << 20
+#: A space and all that follows, up to the next space after a visible character.
+WORDS = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
 _PROBES = 8
 #: Pairs of tokens that make up at least this share of all links are looked up in
 #: a table that every task holds. There can't be more of them than its inverse.
@@ -43,6 +47,8 @@ class Pieces:
             bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
         self.lengths = np.array([len(b) for b in self.bytes_of])
+        if any(re.search("[^▁]▁", p) for p in pieces):
+            raise ValueError("a piece holds a space after another character")
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self._model.encode(texts, num_threads=1)
@@ -77,10 +83,8 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, intervals: np.ndarray) -> np.ndarr
         intervals, at = intervals[split], at[split]
         other = np.searchsorted(b, a[at])
         found.append(np.stack([at, other], 1))
-        intervals = np.concatenate([
-            np.stack([intervals[:, 0], at, intervals[:, 2], other], 1),
-            np.stack([at + 1, intervals[:, 1], other + 1, intervals[:, 3]], 1),
-        ])
+        halves = [intervals[:, 0], at, intervals[:, 2], other, at + 1, intervals[:, 1], other + 1, intervals[:, 3]]
+        intervals = np.stack(halves, 1).reshape(-1, 4)
     cuts = np.concatenate(found)
     return cuts[np.argsort(cuts[:, 0])]
 
@@ -121,49 +125,69 @@ def _linked(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray
     return a[np.cumsum(at_a) - at_a], b[np.cumsum(at_b) - at_b], ends
 
 
-class Alignment(NamedTuple):
-    """One text's groups, and the ids of its linked tokens, link by link."""
-
-    groups: str = ""
-    n_a: int = 0
-    n_b: int = 0
-    n_groups: int = 0
-    links_a: bytes = b""
-    links_b: bytes = b""
-
-
-def align_texts(texts: list[str], first: ByteBpe, second: Pieces) -> list[Alignment]:
-    """The alignment of each text, encoded by ``first`` with a space before it
-    and by ``second``, which adds that space itself. A text that either side
-    does not give back byte for byte has no tokens."""
-    whole = [" " + t for t in texts]
-    tokens = []
-    for i, (text, b) in enumerate(zip(whole, second.encode(texts))):
-        if len(text) > 1:
-            a, raw = first.encode(text), text.encode()
-            if b"".join(map(second.bytes_of.__getitem__, b)) == raw == b"".join(map(first.bytes_of.__getitem__, a.tolist())):
-                tokens.append((i, a, np.array(b, np.int32)))
-    out = [Alignment()] * len(texts)
-    if not tokens:
-        return out
-    a, b = (np.concatenate([t[k] for t in tokens]) for k in (1, 2))
-    n_a, n_b = (np.array([len(t[k]) for t in tokens]) for k in (1, 2))
+class Aligned(NamedTuple):
+    """Columns of aligned words or texts: the groups, how many tokens and groups
+    there are, and the ids of all linked tokens, link by link."""
+
+    groups: list[str]
+    sizes: np.ndarray  # tokens of the first and of the second side, groups
+    links_a: list[bytes]
+    links_b: list[bytes]
+
+
+def align_words(words: list[str], first: ByteBpe, second: Pieces) -> Aligned:
+    """The alignment of distinct words that start with a space. A word has no
+    groups where the pieces of ``second``, which adds that space itself, are not
+    the word's own bytes."""
+    pieces = second.encode([w[1:] for w in words])
+    exact = [i for i, (w, b) in enumerate(zip(words, pieces)) if b"".join([second.bytes_of[t] for t in b]) == w.encode()]
+    # Words that end in white space are encoded alone: the others don't depend on what follows.
+    exact.sort(key=lambda i: words[i][-1].isspace())
+    alone = next((k for k, i in enumerate(exact) if words[i][-1].isspace()), len(exact))
+    parts = ["".join([words[i] for i in exact[:alone]]), *(words[i] for i in exact[alone:])]
+    a = np.concatenate([first.encode(part) for part in parts])
+    b = np.fromiter(chain.from_iterable(pieces[i] for i in exact), np.int32)
     ends_a, ends_b = np.cumsum(first.lengths[a]), np.cumsum(second.lengths[b])
-    last_a, last_b = np.cumsum(n_a) - 1, np.cumsum(n_b) - 1
+
+    out = Aligned([""] * len(words), np.zeros((len(words), 3), np.int64), [b""] * len(words), [b""] * len(words))
+    if not exact:
+        return out
+    last_b = np.cumsum([len(pieces[i]) for i in exact]) - 1
+    last_a = np.searchsorted(ends_a, ends_b[last_b])
+    n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
     cuts = shared_cuts(ends_a, ends_b, np.stack([last_a + 1 - n_a, last_a, last_b + 1 - n_b, last_b], 1))
     last_group = np.searchsorted(cuts[:, 0], last_a)
+    out.sizes[exact] = np.stack([n_a, n_b, np.diff(last_group, prepend=-1)], 1)
     signs, written = _written(a, b, cuts, last_group)
     linked_a, linked_b, at = _linked(a, b, ends_a, ends_b)
-    last_link = np.searchsorted(at, ends_a[last_a]) + 1
-    n_groups = np.diff(last_group, prepend=-1)
-    sign, link, text = 0, 0, signs.tobytes()
-    for k, (i, _, _) in enumerate(tokens):
-        pairs = slice(link, last_link[k])
-        out[i] = Alignment(
-            text[sign:written[k] - 1].decode(), int(n_a[k]), int(n_b[k]), int(n_groups[k]),
-            linked_a[pairs].astype("<u2").tobytes(), linked_b[pairs].astype("<u2").tobytes(),
-        )
-        sign, link = written[k], last_link[k]
+    text, ids_a, ids_b = signs.tobytes().decode(), linked_a.astype("<u2").tobytes(), linked_b.astype("<u2").tobytes()
+    sign = link = 0
+    for i, to_sign, to_link in zip(exact, written.tolist(), (2 * np.searchsorted(at, ends_a[last_a]) + 2).tolist()):
+        out.groups[i], out.links_a[i], out.links_b[i] = text[sign:to_sign - 1], ids_a[link:to_link], ids_b[link:to_link]
+        sign, link = to_sign, to_link
+    return out
+
+
+def align_texts(texts: list[str], first: ByteBpe, second: Pieces) -> Aligned:
+    """The alignment of each text with a space before it. A text that the second
+    side does not give back byte for byte has no tokens; the first always does.
+
+    No token of either side holds a space after a visible character. Both sides
+    can always be cut there, so each distinct word is aligned once.
+    """
+    words = [WORDS.findall(" " + text) if text else [] for text in texts]
+    place = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+    of_word = align_words(list(place), first, second)
+    known = of_word.sizes[:, 0] > 0
+    out = Aligned([], np.zeros((len(texts), 3), np.int64), [], [])
+    for i, own in enumerate(words):
+        at = [place[word] for word in own]
+        if not known[at].all():
+            at = []
+        out.groups.append(";".join([of_word.groups[k] for k in at]))
+        out.links_a.append(b"".join([of_word.links_a[k] for k in at]))
+        out.links_b.append(b"".join([of_word.links_b[k] for k in at]))
+        out.sizes[i] = of_word.sizes[at].sum(0)
     return out
 
 
@@ -190,8 +214,10 @@ def align_tokens(docs: DataFrame, vocabulary: str, pieces: str, key: str = "doc_
             for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(parts)) + 1):
                 if len(rows):
                     found = align_texts(texts[rows[0]:rows[-1] + 1], first, second)
-                    columns = {name: pa.array(values) for name, values in zip(Alignment._fields, zip(*found))}
-                    yield pa.RecordBatch.from_pydict({"key": batch["key"].slice(rows[0], len(rows)), **columns})
+                    yield pa.RecordBatch.from_pydict({
+                        "key": batch["key"].slice(rows[0], len(rows)), "groups": found.groups,
+                        **dict(zip(("n_a", "n_b", "n_groups"), found.sizes.T.copy())), "links_a": found.links_a, "links_b": found.links_b,
+                    })
 
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
