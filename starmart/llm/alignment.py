@@ -225,10 +225,15 @@ def align_tokens(docs: DataFrame, vocabulary: str, pieces: str, key: str = "doc_
     return rows.mapInArrow(align, out).withColumnRenamed("key", key)
 
 
-def _codes(links_a: pa.Array, links_b: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One number for each link of a column of texts, and the number of links of each text."""
-    sides = [np.frombuffer(b"".join(column.to_pylist()), "<u2").astype(np.int64) for column in (links_a, links_b)]
-    return sides[0] << 16 | sides[1], np.array([len(v) // 2 for v in links_a.to_pylist()], np.int64)
+def _codes(links_a: pa.Array, links_b: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """One number for each link of some texts, and the number of links of each
+    of these texts: slice by slice, so that memory depends on the longest text
+    only and not on how many a batch holds."""
+    sizes = np.array([len(v) // 2 for v in links_a.to_pylist()], np.int64)
+    for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE)) + 1):
+        if len(rows):
+            sides = [np.frombuffer(b"".join(c.slice(rows[0], len(rows)).to_pylist()), "<u2") for c in (links_a, links_b)]
+            yield sides[0].astype(np.int64) << 16 | sides[1], sizes[rows]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -247,8 +252,9 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, n = np.unique(_codes(batch["links_a"], batch["links_b"])[0], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pairs, "n": n})
+            for codes, _ in _codes(batch["links_a"], batch["links_b"]):
+                pairs, n = np.unique(codes, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"pair": pairs, "n": n})
 
     pairs = materialize(stored.select("links_a", "links_b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
     # One row per B token: no more than its vocabulary has.
@@ -260,20 +266,22 @@ def count_links(aligned: DataFrame) -> DataFrame:
     frequent = pairs.where(F.col("n") >= total * FREQUENT_SHARE).sort("pair").toArrow()
     known, counts, best = (frequent[c].to_numpy() for c in ("pair", "n", "best"))
 
+    kind = pa.struct([("links", pa.int64()), ("best", pa.int64()), ("counts", pa.int64()), ("rare", pa.list_(pa.int64()))])
+
+    def sums_of(codes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
+        there = known[place] == codes if len(known) else np.zeros(len(codes), bool)
+        sums = [np.zeros(len(sizes), np.int64) for _ in range(2)]
+        for total_of, value in zip(sums, (best, counts)):
+            np.add.at(total_of, row[there], value[place[there]])
+        rare = np.concatenate([[0], np.cumsum(np.bincount(row[~there], minlength=len(sizes)))])
+        lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(codes[~there]))
+        return pa.StructArray.from_arrays([pa.array(sizes), *map(pa.array, sums), lists], fields=list(kind))
+
     def add_up(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for links in columns:
-            codes, sizes = _codes(*links)
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            place = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
-            there = known[place] == codes if len(known) else np.zeros(len(codes), bool)
-            sums = [np.zeros(len(sizes), np.int64) for _ in range(2)]
-            for total_of, value in zip(sums, (best, counts)):
-                np.add.at(total_of, row[there], value[place[there]])
-            rare = np.concatenate([[0], np.cumsum(np.bincount(row[~there], minlength=len(sizes)))])
-            yield pa.StructArray.from_arrays(
-                [pa.array(sizes), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(codes[~there]))],
-                ["links", "best", "counts", "rare"],
-            )
+            yield pa.concat_arrays([pa.array([], kind), *(sums_of(*part) for part in _codes(*links))])
 
     sums = F.arrow_udf(add_up, "struct<links:long,best:long,counts:long,rare:array<long>>")("links_a", "links_b")
     summed = materialize(stored.withColumn("_sums", sums).drop("links_a", "links_b"))
