@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart import etl
 from starmart.functions.parsing import parse_whole
 from starmart.operators import audits, sketches
-from starmart.plans import analytics, baskets, history, marts, models, quality, questions, star
+from starmart.plans import analytics, baskets, history, identity, marts, models, profiling, quality, questions, star
 from starmart.schemas import STAR_TABLES
 from starmart.sources.tables import read_table, write_table
 from starmart.sources.workspace import new_workspace
@@ -223,6 +223,34 @@ def duplicate_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_sale_ids(_t(spark, folder, "sale_records"), parse_whole("id"))
 
 
+def profile_sale_records(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_columns(_t(spark, folder, "sale_records"))
+
+
+def discover_entity_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.entity_columns(flat_sales(spark, folder))
+
+
+# --- one entity under several ids or names -----------------------------------
+
+def link_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.link_customers(flat_sales(spark, folder))
+
+
+def merge_name_variants(spark: SparkSession, folder: str, write_to: str | None = None) -> DataFrame:
+    """Each spelling of a store or supplier name and the name it is merged
+    into. Into ``write_to``, by default a fresh folder in the workspace, go
+    these rows (``name_variants``) and the star built on merged names:
+    ``dim_store``, ``dim_supplier`` and ``fact_sales``."""
+    target = write_to or new_workspace(spark, "merged_names")
+    flat = flat_sales(spark, folder)
+    write_table(identity.name_variants(flat, {"store": "store_name", "supplier": "supplier_name"}), target, "name_variants")
+    variants = read_table(spark, target, "name_variants")
+    for name, table in identity.merged_star(flat, variants)._asdict().items():
+        write_table(table, target, name)
+    return variants
+
+
 # --- analytics over the star -----------------------------------------------
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ SQL reads the tables under their own names (``sale_records``, ``fact_sales``,
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from starmart.schemas import MART_TABLES, STAR_TABLES
@@ -16,7 +17,8 @@ _HERE = Path(__file__).resolve().parent
 
 
 def _file_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    """A file's SQL; ``{other}`` in it stands for the query ``other``."""
+    return re.sub(r"\{([a-z_]+)\}", lambda m: f"(\n{_file_sql(m[1])}\n)", (_HERE / f"{name}.sql").read_text())
 
 
 def row_counts_sql(tables: list[str], star_from_records: bool = False) -> str:
