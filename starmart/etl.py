@@ -15,6 +15,8 @@ the same tables again.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,18 +120,35 @@ def publishable(df: DataFrame) -> DataFrame:
 def publish_sales_marts(spark: SparkSession, star_folder: str, mart_folder: str) -> dict[str, int]:
     """Build the six marts from the stored star and publish each, sorted by
     its key. A mart that comes out empty is not published and its earlier
-    table stays; its count is reported as 0."""
+    table stays; its count is reported as 0. The fact is read once: its sums
+    are stored while the marts are built, and removed afterwards."""
     tables = {name: read_table(spark, star_folder, name) for name in STAR_TABLES}
-    built = marts.build_marts(tables)
-    counts: dict[str, int] = {}
-    for name in MART_TABLES:
-        staging, rows = stage_table(publishable(built[name]), mart_folder, name, MART_SORT_KEYS[name])
-        if rows == 0:
-            discard_staging(spark, staging)
-        else:
-            swap_in(spark, staging, table_path(mart_folder, name))
-        counts[name] = rows
-    return counts
+    with all_marts(tables, mart_folder) as built:
+        return {name: publish_mart(built[name], mart_folder, name) for name in MART_TABLES}
+
+
+@contextmanager
+def all_marts(star_tables: dict[str, DataFrame], folder: str) -> Iterator[dict[str, DataFrame]]:
+    """The six marts, from sums of the fact that lie in ``folder`` for as long as
+    the block runs."""
+    fact = star_tables["fact_sales"]
+    sums, _ = stage_table(marts.fact_totals(fact), folder, "fact_totals", ["grain"])
+    try:
+        yield marts.build_marts(fact.sparkSession.read.parquet(sums), star_tables)
+    finally:
+        discard_staging(fact.sparkSession, sums)
+
+
+def publish_mart(mart: DataFrame, mart_folder: str, name: str) -> int:
+    """Replace the published table of one mart, unless the new one is empty;
+    returns the number of its rows."""
+    spark = mart.sparkSession
+    staging, rows = stage_table(publishable(mart), mart_folder, name, MART_SORT_KEYS[name])
+    if rows == 0:
+        discard_staging(spark, staging)
+    else:
+        swap_in(spark, staging, table_path(mart_folder, name))
+    return rows
 
 
 # --- the whole chain --------------------------------------------------------

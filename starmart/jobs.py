@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from starmart import etl
 from starmart.functions.parsing import parse_whole
 from starmart.operators import audits, sketches
-from starmart.plans import analytics, baskets, history, identity, marts, models, profiling, quality, questions, star
-from starmart.schemas import STAR_TABLES
-from starmart.sources.tables import read_table, write_table
+from starmart.plans import analytics, baskets, exports, history, identity, marts, models, profiling, quality, questions, recommend, snowflake, star
+from starmart.schemas import DIMENSION_TABLES, STAR_TABLES
+from starmart.sources.tables import read_table, stored_table, write_table
 from starmart.sources.workspace import new_workspace
 
 
@@ -56,7 +56,8 @@ def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return star.fact_from_flat(flat_sales(spark, folder))
+    flat, target = flat_sales(spark, folder), new_workspace(spark, "fact_keys")
+    return star.fact_from_flat(flat, stored_table(star.lookup_keys(flat), target, "keys"))
 
 
 # --- marts over the stored star ---------------------------------------------
@@ -241,13 +242,11 @@ def merge_name_variants(spark: SparkSession, folder: str, write_to: str | None =
     """Each spelling of a store or supplier name and the name it is merged
     into. Into ``write_to``, by default a fresh folder in the workspace, go
     these rows (``name_variants``) and the star built on merged names:
-    ``dim_store``, ``dim_supplier`` and ``fact_sales``."""
+    ``dim_date``, ``dim_store``, ``dim_supplier`` and ``fact_sales``."""
     target = write_to or new_workspace(spark, "merged_names")
     flat = flat_sales(spark, folder)
-    write_table(identity.name_variants(flat, {"store": "store_name", "supplier": "supplier_name"}), target, "name_variants")
-    variants = read_table(spark, target, "name_variants")
-    for name, table in identity.merged_star(flat, variants)._asdict().items():
-        write_table(table, target, name)
+    variants = stored_table(identity.name_variants(flat, {"store": "store_name", "supplier": "supplier_name"}), target, "name_variants")
+    write_table(identity.merged_star(flat, variants, lambda table, name: stored_table(table, target, name)), target, "fact_sales")
     return variants
 
 
@@ -307,6 +306,11 @@ def product_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_revenue_pareto(*_fp(spark, folder))
 
 
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    fact, products = _fp(spark, folder)
+    return analytics.revenue_change_drivers(fact, products, _t(spark, folder, "dim_date"))
+
+
 def rfm_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rfm_customer_segments(*_fd(spark, folder))
 
@@ -370,6 +374,23 @@ def publish_sales_marts(spark: SparkSession, folder: str, target: str | None = N
     return etl.counts_frame(spark, etl.publish_sales_marts(spark, folder, out))
 
 
+def build_snowflake_schema(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the snowflake of the folder's dimensions into ``target`` (default: a
+    fresh workspace folder) and return the rows of its lookup tables."""
+    out = target or new_workspace(spark, "snowflake")
+    dimensions = {name: _t(spark, folder, name) for name in DIMENSION_TABLES}
+    return snowflake.build_snowflake(dimensions, lambda table, name: stored_table(table, out, name))
+
+
+def export_marts_key_value(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the folder's six marts as keyed fields into ``target`` (default: a
+    fresh workspace folder), replacing an earlier export, and return them. The
+    fact is read once."""
+    out = target or new_workspace(spark, "key_value")
+    with etl.all_marts(_star(spark, folder), out) as built:
+        return stored_table(exports.key_value_records(built), out, "mart_records")
+
+
 # --- fitted models -------------------------------------------------------------
 
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,3 +400,15 @@ def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     fact, products = _fp(spark, folder)
     return models.revenue_forecast(fact, products, _t(spark, folder, "dim_date"))
+
+
+def recommend_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Ten new products for every customer. How well each blend of related and
+    popular products finds held-out purchases is written to ``target`` (default:
+    a fresh workspace folder) as ``recommendation_hits``; the best blend is used."""
+    fact, products = _fp(spark, folder)
+    out = target or new_workspace(spark, "recommendations")
+    bought = stored_table(recommend.first_purchases(fact, products, _t(spark, folder, "dim_date")), out, "first_purchases")
+    hits = stored_table(recommend.held_out_hits(bought, products), out, "recommendation_hits")
+    best = hits.orderBy(F.desc("hits"), "blend").first()
+    return recommend.recommend(bought, *recommend.learn(bought, products), best["blend"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,3 +27,12 @@ def materialize(df: DataFrame) -> DataFrame:
     shared checkpoint folder, so a lost executor does not force a recompute."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def free_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that nothing refers to any
+    more. It does so when the driver collects garbage, which on a large heap
+    may come long after the executors' disks have filled up. Call this between
+    steps that each shuffle much."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

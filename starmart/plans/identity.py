@@ -3,7 +3,7 @@ ids or spellings."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,23 +60,21 @@ def name_variants(records: DataFrame, names: dict[str, str]) -> DataFrame:
     return counted.select("entity", "name", F.first("name").over(of_one).alias("merged_name"), "records")
 
 
-class MergedStar(NamedTuple):
-    dim_store: DataFrame
-    dim_supplier: DataFrame
-    fact_sales: DataFrame
+def merged_star(flat: DataFrame, variants: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The fact with the ids of merged stores and suppliers; every record is kept.
 
+    ``variants`` is the stored table of ``name_variants``. ``stored`` writes a
+    table under a name and reads it back: the dimensions go there before the
+    fact looks their keys up. Each has one row per merged name, with the
+    attributes of the first record under any spelling.
+    """
 
-def merged_star(flat: DataFrame, variants: DataFrame) -> MergedStar:
-    """Store and supplier dimensions with one row per merged name (from
-    ``name_variants``, already stored), and the fact with their ids. Attributes
-    come from the first record under any spelling. Every record is kept."""
-
-    def merged(entity: str, column: str, build, key: str) -> tuple[DataFrame, DataFrame]:
+    def keys(entity: str, column: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
         of = variants.where(F.col("entity") == entity).select(F.col("name").alias("_spelling"), "merged_name")
         renamed = flat.join(of, F.col(column) == F.col("_spelling"), "left").withColumn(column, F.col("merged_name"))
-        dimension = materialize(build(renamed))
-        return dimension, of.join(dimension.select(F.col("name").alias("merged_name"), key), "merged_name").select(F.col("_spelling").alias("name"), key)
+        dimension = stored(build(renamed), f"dim_{entity}")
+        return of.join(dimension, F.col("merged_name") == F.col("name")).select(F.col("_spelling").alias("name"), f"{entity}_id")
 
-    stores, store_keys = merged("store", "store_name", star.dim_store, "store_id")
-    suppliers, supplier_keys = merged("supplier", "supplier_name", star.dim_supplier, "supplier_id")
-    return MergedStar(stores, suppliers, star.fact_sales(flat, star.date_keys(flat), store_keys, supplier_keys))
+    return star.fact_sales(
+        flat, stored(star.dim_date(flat), "dim_date"), keys("store", "store_name", star.dim_store), keys("supplier", "supplier_name", star.dim_supplier)
+    )

@@ -42,16 +42,52 @@ def as_published(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*out)
 
 
+# --- sums of the fact --------------------------------------------------------
+
+#: What every mart is made of. Each adds up, so sums of parts of the fact can be summed again.
+SUMS = ["revenue", "units", "unit_prices", "priced", "paid", "orders"]
+#: The keys by which ``fact_totals`` groups the fact.
+GRAINS = {"product": ["product_id", "supplier_id"], "customer": ["customer_id"], "date": ["date_id"], "store": ["store_id"]}
+
+
+def _measured(sales: DataFrame) -> DataFrame:
+    """Facts with the columns of ``SUMS``; sums of facts stay as they are."""
+    if SUMS[0] in sales.columns:
+        return sales
+    known = [F.when(F.col(c).isNotNull(), 1).otherwise(0).cast("long") for c in ("unit_price", "total_price", "sale_id")]
+    return sales.withColumns(dict(zip(SUMS, [F.col("total_price"), F.col("quantity").cast("long"), F.col("unit_price"), *known])))
+
+
+def sums_by(sales: DataFrame, key: str) -> DataFrame:
+    """``SUMS`` per non-NULL ``key``. ``sales`` are facts or their sums."""
+    return _measured(sales).where(F.col(key).isNotNull()).groupBy(key).agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
+def fact_totals(sales: DataFrame) -> DataFrame:
+    """``SUMS`` of the fact for every grain in ``GRAINS``, from a single scan.
+    ``grain`` names the grain; the keys of the others are NULL."""
+    keys = [k for of in GRAINS.values() for k in of]
+    # A grouping id has a bit for each key, set where the key is left out.
+    ids = {sum(2 ** (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in of): grain for grain, of in GRAINS.items()}
+    grain = F.coalesce(*[F.when(F.col("_grouping") == i, F.lit(name)) for i, name in ids.items()])
+    sums = [F.sum(c).cast("decimal(28,2)" if c in ("revenue", "unit_prices") else "long").alias(c) for c in SUMS]
+    grouped = _measured(sales).groupingSets([[F.col(k) for k in of] for of in GRAINS.values()], *keys)
+    return grouped.agg(F.grouping_id().alias("_grouping"), *sums).select(grain.alias("grain"), *keys, *SUMS)
+
+
+def add_totals(one: DataFrame, other: DataFrame) -> DataFrame:
+    """``fact_totals`` of two parts of the fact, as one."""
+    keys = ["grain", *(k for of in GRAINS.values() for k in of)]
+    sums = [F.sum(c).cast(one.schema[c].dataType).alias(c) for c in SUMS]
+    return one.unionByName(other).groupBy(*keys).agg(*sums)
+
+
 # --- product ---------------------------------------------------------------
 
 def product_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per sold product with a dimension row: exact and rounded decimal revenue,
     units, and the dimension's name, category, rating and reviews (unranked)."""
-    totals = (
-        fact.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.sum("total_price").alias("revenue_exact"), F.sum("quantity").alias("total_quantity"))
-    )
+    totals = sums_by(fact, "product_id").select("product_id", F.col("revenue").alias("revenue_exact"), F.col("units").alias("total_quantity"))
     joined = totals.join(
         products.select(
             "product_id",
@@ -84,11 +120,7 @@ def report_product_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_totals(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per buying customer with a dimension row: spend, orders, average check (unranked)."""
-    totals = (
-        fact.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.sum("total_price").alias("revenue_exact"), F.count("sale_id").alias("orders_count"))
-    )
+    totals = sums_by(fact, "customer_id").select("customer_id", F.col("revenue").alias("revenue_exact"), F.col("orders").alias("orders_count"))
     joined = (
         totals.join(
             customers.select(
@@ -123,22 +155,13 @@ def monthly_totals(fact: DataFrame, dates: DataFrame) -> DataFrame:
     The fact is pre-aggregated per date_id before the join, so the join sees at
     most one row per date and partition whatever the data volume.
     """
-    per_day = (
-        fact.where(F.col("date_id").isNotNull())
-        .groupBy("date_id")
-        .agg(
-            F.sum("total_price").alias("_rev"),
-            F.count("sale_id").alias("_orders"),
-            F.count("total_price").alias("_priced"),
-        )
-    )
     return (
-        per_day.join(dates.select("date_id", "year", "month"), "date_id")
+        sums_by(fact, "date_id").join(dates.select("date_id", "year", "month"), "date_id")
         .groupBy("year", "month")
         .agg(
-            F.sum("_rev").alias("revenue_exact"),
-            F.sum("_orders").alias("monthly_orders"),
-            F.sum("_priced").alias("priced_orders"),
+            F.sum("revenue").alias("revenue_exact"),
+            F.sum("orders").alias("monthly_orders"),
+            F.sum("paid").alias("priced_orders"),
         )
     )
 
@@ -171,11 +194,7 @@ def report_time_sales(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 def store_totals(fact: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store with sales and a dimension row: revenue, orders, average check (unranked)."""
-    totals = (
-        fact.where(F.col("store_id").isNotNull())
-        .groupBy("store_id")
-        .agg(F.sum("total_price").alias("revenue_exact"), F.count("sale_id").alias("total_orders"))
-    )
+    totals = sums_by(fact, "store_id").select("store_id", F.col("revenue").alias("revenue_exact"), F.col("orders").alias("total_orders"))
     joined = (
         totals.join(
             stores.select("store_id", F.col("name").alias("store_name"), "city", "country"), "store_id"
@@ -209,16 +228,8 @@ def supplier_facts(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def supplier_totals(fact: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
     """Per supplier with counted sales and a dimension row (unranked)."""
-    totals = (
-        supplier_facts(fact, products)
-        .where(F.col("supplier_id").isNotNull())
-        .groupBy("supplier_id")
-        .agg(
-            F.sum("total_price").alias("revenue_exact"),
-            F.sum("unit_price").alias("_price_sum"),
-            F.count("unit_price").alias("_priced"),
-            F.count("sale_id").alias("orders_count"),
-        )
+    totals = sums_by(supplier_facts(fact, products), "supplier_id").select(
+        "supplier_id", F.col("revenue").alias("revenue_exact"), F.col("orders").alias("orders_count"), F.col("unit_prices").alias("_price_sum"), F.col("priced").alias("_priced")
     )
     joined = (
         totals.join(
@@ -277,15 +288,16 @@ def report_product_quality(fact: DataFrame, products: DataFrame) -> DataFrame:
     return as_published(product_quality_exact(product_sales_exact(fact, products)), PRODUCT_QUALITY_COLUMNS)
 
 
-def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All six marts from the star tables (lazy); the product aggregate is shared."""
-    fact = star["fact_sales"]
-    products = product_sales_exact(fact, star["dim_product"])
+def build_marts(totals: DataFrame, star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All six marts from the stored ``fact_totals`` and the dimensions. The
+    fact itself is not read."""
+    of = {grain: totals.where(F.col("grain") == grain).drop("grain") for grain in GRAINS}
+    products = product_sales_exact(of["product"], star["dim_product"])
     return {
         "report_product_sales": as_published(products, PRODUCT_SALES_COLUMNS),
-        "report_customer_sales": report_customer_sales(fact, star["dim_customer"]),
-        "report_time_sales": report_time_sales(fact, star["dim_date"]),
-        "report_store_sales": report_store_sales(fact, star["dim_store"]),
-        "report_supplier_sales": report_supplier_sales(fact, star["dim_supplier"], star["dim_product"]),
+        "report_customer_sales": report_customer_sales(of["customer"], star["dim_customer"]),
+        "report_time_sales": report_time_sales(of["date"], star["dim_date"]),
+        "report_store_sales": report_store_sales(of["store"], star["dim_store"]),
+        "report_supplier_sales": report_supplier_sales(of["product"], star["dim_supplier"], star["dim_product"]),
         "report_product_quality": as_published(product_quality_exact(products), PRODUCT_QUALITY_COLUMNS),
     }

@@ -5,8 +5,8 @@ Every builder is a lazy DataFrame transformation over the typed flat table
 attribute row of a key's first record in source order wins as a whole row.
 Store and supplier are keyed by their exact name and get gapless ids in name
 order; the date dimension numbers the distinct valid sale dates. The fact
-keeps every record and looks up date, store and supplier ids with
-broadcast joins against dimensions whose size is checked first.
+keeps every record and looks up date, store and supplier ids in small stored
+tables, which Spark broadcasts if their size allows it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_field, us_date
 from starmart.operators.dedup import first_by_order
+from starmart.operators.materialize import materialize
 from starmart.operators.ranking import global_rank
 from starmart.schemas import (
     CUSTOMER_ATTRS,
@@ -101,16 +102,20 @@ def dim_supplier(flat: DataFrame) -> DataFrame:
     return _named_dimension(flat, "supplier_name", "supplier_id", SUPPLIER_ATTRS)
 
 
-def name_keys(flat: DataFrame, name_col: str, key: str) -> DataFrame:
-    """(name, id) pairs exactly as ``dim_store``/``dim_supplier`` number them,
-    without carrying the attributes: the lookup table for the fact."""
-    names = flat.select(F.col(name_col).alias("name")).distinct()
-    return global_rank(names, "name", key, descending=False, nulls_first=True, dense=True)
+def lookup_keys(flat: DataFrame) -> DataFrame:
+    """(kind, value, id) of every sale date, store name and supplier name,
+    numbered exactly as their dimensions number them. ``kind`` is ``date``,
+    ``store`` or ``supplier``; dates are written year first.
 
-
-def date_keys(flat: DataFrame) -> DataFrame:
-    """(full_date, date_id) pairs exactly as ``dim_date`` numbers them."""
-    return dim_date(flat).select("full_date", "date_id")
+    All three are found in one scan and numbered in one ranking: a kind's ids
+    are its places in the common order, less those of the kinds before it.
+    """
+    day = us_date("sale_date").cast("string")
+    found = F.explode(F.create_map(F.lit("date"), day, F.lit("store"), F.col("store_name"), F.lit("supplier"), F.col("supplier_name")))
+    values = flat.select(found.alias("kind", "value")).distinct().where("kind <> 'date' or value is not null")
+    ranked = materialize(global_rank(values.withColumn("_place", F.struct("kind", "value")), "_place", "_rank", descending=False, dense=True))
+    first = ranked.groupBy(F.col("kind").alias("_kind")).agg(F.min("_rank").alias("_first"))
+    return ranked.join(first, F.col("kind") == F.col("_kind")).select("kind", "value", (F.col("_rank") - F.col("_first") + 1).alias("id"))
 
 
 def fact_sales(flat: DataFrame, dates: DataFrame, stores: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -144,25 +149,10 @@ def fact_sales(flat: DataFrame, dates: DataFrame, stores: DataFrame, suppliers:
     )
 
 
-def build_star(flat: DataFrame) -> dict[str, DataFrame]:
-    """All seven star tables from one typed flat table (lazy)."""
-    dates = dim_date(flat)
-    stores = dim_store(flat)
-    suppliers = dim_supplier(flat)
-    return {
-        "dim_date": dates,
-        "dim_customer": dim_customer(flat),
-        "dim_product": dim_product(flat),
-        "dim_seller": dim_seller(flat),
-        "dim_store": stores,
-        "dim_supplier": suppliers,
-        "fact_sales": fact_sales(flat, dates, stores, suppliers),
-    }
-
-
-def fact_from_flat(flat: DataFrame) -> DataFrame:
-    """The fact alone, looking keys up in name and date key tables."""
-    return fact_sales(
-        flat, date_keys(flat), name_keys(flat, "store_name", "store_id"),
-        name_keys(flat, "supplier_name", "supplier_id"),
-    )
+def fact_from_flat(flat: DataFrame, keys: DataFrame) -> DataFrame:
+    """The fact alone, looking ids up in ``keys``: the stored ``lookup_keys``.
+    Read from a table, their size is known, and Spark sends them to the facts
+    instead of shuffling the facts by date and name."""
+    stores, suppliers = (keys.where(F.col("kind") == k).select(F.col("value").alias("name"), F.col("id").alias(f"{k}_id")) for k in ("store", "supplier"))
+    dates = keys.where("kind = 'date'").select(F.col("value").cast("date").alias("full_date"), F.col("id").alias("date_id"))
+    return fact_sales(flat, dates, stores, suppliers)

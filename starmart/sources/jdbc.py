@@ -77,40 +77,32 @@ def read_fact_sales(spark: SparkSession, conn: Connection, slices: int = 64) ->
     return read_by_key_ranges(spark, conn, "fact_sales", "sale_id", slices)
 
 
-def empty_table(spark: SparkSession, conn: Connection, table: str, schema) -> None:
-    """Remove every row of ``table`` keeping its definition (TRUNCATE, cascading
-    where the database needs it for tables other tables refer to)."""
-    (
-        spark.createDataFrame([], schema)
-        .write.format("jdbc")
-        .options(**conn.options(url=conn.url, dbtable=table, truncate="true", cascadeTruncate="true"))
-        .mode("overwrite")
-        .save()
-    )
+def truncate_statement(table: str, cascade: bool = False) -> str:
+    """Removes every row of ``table`` and keeps its definition. ``cascade`` is for
+    databases that ask for it where other tables refer to this one."""
+    return f"TRUNCATE TABLE {table}{' CASCADE' if cascade else ''}"
 
 
-def _write_counted(df: DataFrame, conn: Connection, table: str, mode: str, **extra) -> int:
+def append_table(df: DataFrame, conn: Connection, table: str, batch_size: int = 10_000) -> int:
+    """Insert ``df`` into an existing table, keeping its declared columns,
+    widths and keys. Returns the rows inserted."""
     seen = Observation(f"rows_{table}")
     (
         df.observe(seen, F.count(F.lit(1)).alias("rows"))
         .write.format("jdbc")
-        .options(**conn.options(url=conn.url, dbtable=table, **extra))
-        .mode(mode)
+        .options(**conn.options(url=conn.url, dbtable=table, batchsize=batch_size))
+        .mode("append")
         .save()
     )
     return int(seen.get["rows"])
 
 
-def append_table(df: DataFrame, conn: Connection, table: str, batch_size: int = 10_000) -> int:
-    """Insert ``df`` into an existing table, keeping its declared columns,
-    widths and keys. Returns the rows inserted."""
-    return _write_counted(df, conn, table, "append", batchsize=batch_size)
-
-
 def replace_table(df: DataFrame, conn: Connection, table: str, batch_size: int = 10_000) -> int:
-    """Replace the rows of ``table`` with ``df``; the table is truncated, not
-    dropped, so its definition stays when it already exists."""
-    return _write_counted(df, conn, table, "overwrite", truncate="true", batchsize=batch_size)
+    """Replace the rows of the existing ``table`` with ``df``. The table is
+    truncated by a statement of its own and then appended to: Spark's overwrite
+    mode drops and recreates tables of databases for which it knows no truncation."""
+    run_statements(df.sparkSession, conn, [truncate_statement(table)])
+    return append_table(df, conn, table, batch_size)
 
 
 def run_statements(spark: SparkSession, conn: Connection, statements: list[str]) -> None:
@@ -163,11 +155,9 @@ def write_star(spark: SparkSession, star: dict[str, DataFrame], conn: Connection
     with the counts read back from the database.
     """
     dims = DIMENSION_TABLES
-    for name in ["fact_sales", *dims]:
-        empty_table(spark, conn, name, star[name].schema)
-    for name in dims:
+    run_statements(spark, conn, [truncate_statement(name, cascade=True) for name in ["fact_sales", *dims]])
+    for name in [*dims, "fact_sales"]:
         append_table(star[name], conn, name)
-    replace_table(star["fact_sales"], conn, "fact_sales")
     run_statements(spark, conn, foreign_key_statements())
     counts = [(name, count_rows(spark, conn, name)) for name in [*dims, "fact_sales"]]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

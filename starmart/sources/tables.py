@@ -86,6 +86,12 @@ def write_table(df: DataFrame, folder: str, name: str, sort_by: list[str] | None
     return write_table_counted(df, folder, name, sort_by)[0]
 
 
+def stored_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``write_table``, then the table as read back."""
+    write_table(df, folder, name)
+    return read_table(df.sparkSession, folder, name)
+
+
 def write_table_counted(
     df: DataFrame, folder: str, name: str, sort_by: list[str] | None = None
 ) -> tuple[str, int]:

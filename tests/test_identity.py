@@ -3,6 +3,7 @@
 from starmart.plans.identity import link_customers, merged_star, name_variants
 from starmart.plans.star import typed_sale_records
 from starmart.schemas import RAW_FIELDS, RAW_RECORD_SCHEMA
+from starmart.sources.tables import read_table, stored_table
 
 
 def records(spark, rows):
@@ -33,7 +34,7 @@ def test_customers_are_linked_through_chains_and_hot_addresses(spark):
     assert link_customers(records(spark, [])).count() == 0
 
 
-def test_names_merge_into_their_commonest_spelling(spark):
+def test_names_merge_into_their_commonest_spelling(spark, scratch):
     stores = ["Pet  Shop", "pet shop ", "pet shop ", "Pét Shop", "Zoo", "zoo", None, ""]
     rows = [{"id": str(i), "store_name": s, "supplier_name": "pet shop", "store_city": f"c{i}", "sale_date": "1/2/2024"} for i, s in enumerate(stores)]
     flat = records(spark, rows)
@@ -42,8 +43,8 @@ def test_names_merge_into_their_commonest_spelling(spark):
         ("store", "Pet  Shop"): ("pet shop ", 1), ("store", "pet shop "): ("pet shop ", 2), ("store", "Pét Shop"): ("Pét Shop", 1),
         ("store", "Zoo"): ("Zoo", 1), ("store", "zoo"): ("Zoo", 1), ("store", ""): ("", 1), ("supplier", "pet shop"): ("pet shop", 8),
     }
-    star = merged_star(flat, variants)
-    city = {r["store_id"]: (r["name"], r["city"]) for r in star.dim_store.collect()}
+    fact = merged_star(flat, stored_table(variants, scratch, "variants"), lambda table, name: stored_table(table, scratch, name)).collect()
+    city = {r["store_id"]: (r["name"], r["city"]) for r in read_table(spark, scratch, "dim_store").collect()}
     assert sorted(city.values(), key=str) == sorted([(None, "c6"), ("", "c7"), ("Zoo", "c4"), ("pet shop ", "c0"), ("Pét Shop", "c3")], key=str)
-    sold = {r.sale_id: city[r.store_id][0] if r.store_id else None for r in star.fact_sales.collect()}
+    sold = {r.sale_id: city[r.store_id][0] if r.store_id else None for r in fact}
     assert sold == dict(enumerate(["pet shop "] * 3 + ["Pét Shop", "Zoo", "Zoo", None, ""]))

@@ -65,3 +65,13 @@ def test_foreign_key_statements_cover_six_keys():
         assert any(f"FOREIGN KEY ({column}) REFERENCES {dim} ({column})" in s for s in adds)
     # Each constraint is dropped before it is added, so a rerun succeeds.
     assert all(" DROP CONSTRAINT IF EXISTS " in a for a in stmts[0::2])
+
+
+def test_replacing_a_table_truncates_and_appends(spark, monkeypatch):
+    """No path uses Spark's overwrite mode, which may drop the table."""
+    done = []
+    monkeypatch.setattr(jdbc, "run_statements", lambda spark, conn, statements: done.extend(statements))
+    monkeypatch.setattr(jdbc, "append_table", lambda df, conn, table, batch_size=0: done.append(f"append {table}") or df.count())
+    mart = spark.range(3)
+    assert jdbc.publish_mart(mart, None, "report") == 3 and jdbc.publish_mart(mart.limit(0), None, "report") == 0
+    assert done == ["TRUNCATE TABLE report", "append report"]
