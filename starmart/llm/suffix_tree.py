@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from starmart.llm.bitmaps import bitmap, may_hold
 from starmart.llm.documents import text_of
 from starmart.llm.tokens import Lookup, Words, mix, split_words
-from starmart.operators.materialize import materialize
+from starmart.operators.materialize import free_finished, materialize
 
 COMMON = 1 << 20
 LONGEST = 3
@@ -129,7 +129,9 @@ def learn(texts: DataFrame, least_count: int = 16, least_gain: float = 30.0) ->
     tokens, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
     unseen = (once + 1) / (tokens + 2)
     pairs = _frequent(texts, least_count)
+    free_finished(texts.sparkSession)
     longer = _frequent(texts, least_count, pairs)
+    free_finished(texts.sparkSession)
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs of two words or more that may be frequent."""
@@ -147,6 +149,7 @@ def learn(texts: DataFrame, least_count: int = 16, least_gain: float = 30.0) ->
         .groupBy("run").agg(F.sum("n").alias("n"), *[F.any_value(c).alias(c) for c in ("context", "parent", "length")])
         .where(F.col("n") >= least_count)
     )
+    free_finished(texts.sparkSession)
     total = float(max(tokens, 1))
     # A frequent run consists of frequent runs, so every context and parent is listed one level up.
     level = counts.where(F.col("n") >= least_count).select("run", "n", F.lit(total).alias("n_parent"), (F.col("n") / total * (1 - unseen)).alias("chance"))
@@ -163,7 +166,9 @@ def learn(texts: DataFrame, least_count: int = 16, least_gain: float = 30.0) ->
         .unionAll(followed.select("run", "n", F.lit(0), zero, "weight"))
         .groupBy("run").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "plain", "tree")])
     )
-    return Corpus(tokens, distinct, unseen, counts, contexts, followed, materialize(weights))
+    weights = materialize(weights)
+    free_finished(texts.sparkSession)
+    return Corpus(tokens, distinct, unseen, counts, contexts, followed, weights)
 
 
 def _grow(found: DataFrame, shorter: DataFrame, least_gain: float) -> tuple[DataFrame, DataFrame]:

@@ -74,12 +74,15 @@ def _fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, terms: np.ndarr
     return as_model()
 
 
+def _constant(bias: float) -> ToxicityModel:
+    return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, FACTORS)), bias)
+
+
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     usable: Column,
     most_documents: int = 20_000,
-    most_terms: int = 20_000,
     least_chi_square: float = 25.0,
     rounds: int = 200,
     penalty: float = 1e-5,
@@ -89,8 +92,10 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``most_documents`` labelled texts for which ``usable``
     holds on ``labels``. Near copies, recognised by their lowest word hashes,
-    count once. At most ``most_terms`` terms are kept, those that depend most
-    on the label. Without usable labels every text gets the same score."""
+    count once. Every term that depends on the label is kept; the sample bounds
+    their number. Without usable labels every text gets the same score. If no
+    term depends on the label, which is so for a few dozen texts, no text counts
+    as toxic."""
 
     def all_terms(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parts, last = [], 0
@@ -112,17 +117,17 @@ def learn_toxicity(
     counts = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     positive, n = sum(c for value, c in counts.items() if value), sum(counts.values())
     if not 0 < positive < n:
-        nothing = np.zeros(0)
-        return ToxicityModel(nothing.astype(np.uint64), nothing, np.zeros((0, FACTORS)), 4.0 if positive else -4.0)
+        return _constant(4.0 if positive else -4.0)
     a, b = F.sum(F.col("label").cast("double")), F.count(F.lit(1)).cast("double")
     chi_square = n * (F.col("a") * n - F.col("b") * positive) ** 2 / (F.col("b") * (n - F.col("b")) * positive * (n - positive))
     chosen = (
         sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(a.alias("a"), b.alias("b"))
         .where((F.col("b") >= 3) & (F.col("b") < n))
         .withColumn("chi_square", chi_square).where(F.col("chi_square") >= least_chi_square)
-        .orderBy(F.desc("chi_square"), "term").limit(most_terms)
     )
     terms = np.sort(np.array([r["term"] for r in chosen.select("term").collect()], np.int64).view(np.uint64))
+    if not len(terms):
+        return _constant(-4.0)
 
     def known_terms(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lookup = Lookup(terms)

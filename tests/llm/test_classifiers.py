@@ -64,6 +64,30 @@ def test_nothing_to_learn_from(labelled, corpus):
         assert empty.select(score(model, empty["text"])).count() == 0
 
 
+def test_toxicity_from_a_few_labelled_texts(corpus, spark):
+    docs = corpus([(i, f"grobian w{i}" if i % 2 else f"w{i}") for i in range(20)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels, F.lit(True))
+    assert all(r.s < 0.3 for r in docs.select(toxicity.toxicity(model, docs["text"]).alias("s")).collect())
+
+
+def test_toxicity_adds_up_all_pairs_of_terms(corpus):
+    import pyarrow as pa
+
+    rng = np.random.default_rng(2)
+    terms = ["ab", "cd", "ef", "gh"]
+    _, words = next(split_words(iter([pa.array([" ".join(terms)])]), letters_only=True))
+    order = np.argsort(words.hashes)
+    weights, factors = rng.normal(size=4), rng.normal(size=(4, toxicity.FACTORS))
+    model = toxicity.ToxicityModel(words.hashes[order], weights[order], factors[order], -0.5)
+    texts = ["", "ab", "AB cd ab", "gh, ef. xy cd", "ab cd ef gh"]
+    got = [r.s for r in corpus(list(enumerate(texts))).select("doc_id", toxicity.toxicity(model, F.col("text")).alias("s")).orderBy("doc_id").collect()]
+    for text, score in zip(texts, got):
+        there = [i for i, t in enumerate(terms) if t in text.lower()]
+        odds = -0.5 + sum(weights[i] for i in there) + sum(factors[i] @ factors[j] for i in there for j in there if i < j)
+        assert score == pytest.approx(1 / (1 + np.exp(-odds)))
+
+
 def test_slopes_are_the_derivatives_of_the_loss():
     import pyarrow as pa
 
