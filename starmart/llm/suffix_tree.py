@@ -36,7 +36,7 @@ from starmart.operators.materialize import free_finished, materialize
 
 COMMON = 1 << 20
 LONGEST = 3
-BATCH_TOKENS = 2_000_000
+BATCH_TOKENS = 1_000_000
 COUNT_PARTS = 10
 _END = np.uint64(0x5851F42D4C957F2D)
 _NEXT = np.uint64(0xD1342543DE82EF95)
