@@ -103,7 +103,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents carry a notice of which licence family."""
     docs = read_table(spark, folder, "documents")
     found = licenses.find_licenses(docs, licenses.learn_licenses(docs))
-    return found.select(F.col("key").alias("doc_id"), "place", "family", "chance", "match", "sentence")
+    return found.select(F.col("key").alias("doc_id"), "place", "family", "chance", "match", "notice")
 
 
 def _vocabulary(name: str) -> str:
