@@ -2,9 +2,10 @@
 
 Documents are compared with each benchmark item in windows of the item's own
 length in words. Windows and items get a SimHash fingerprint of their words.
-The 64 bits are cut into one block more than the Hamming radius, so two
-fingerprints within the radius agree in at least one whole block: a join on
-the blocks finds all of them. The pairs found are then verified on their exact
+The 64 bits are cut into five blocks. Two fingerprints that differ in at most 19
+bits differ in at most three bits of one block, so each item is listed under all
+values within three bits of each of its blocks, and a join on the blocks finds
+every window within the radius. The pairs found are then verified on their exact
 five-word shingles, each weighted by how often it occurs.
 
 Only windows that can pass the verification are fingerprinted. A window as
@@ -22,7 +23,7 @@ from starmart.llm.documents import SPACE, match_rows, row_key, text_of
 from starmart.operators.materialize import materialize
 
 SHINGLE_WORDS = 5
-RADIUS = 15
+RADIUS, BLOCKS = 19, 5
 
 
 def _words(text: Column) -> Column:
@@ -48,12 +49,24 @@ def _simhash(words: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), with_bit)
 
 
-def _blocks(fingerprint: str, radius: int) -> Column:
-    """The fingerprint cut into ``radius + 1`` blocks of nearly equal width."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(*[
-        F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1)) for low, high in zip(cuts, cuts[1:])
-    ])
+def _cuts() -> list[tuple[int, int]]:
+    """(lowest bit, width) of each block."""
+    cuts = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+    return [(low, high - low) for low, high in zip(cuts, cuts[1:])]
+
+
+def _blocks(fingerprint: Column) -> Column:
+    """The fingerprint cut into blocks of nearly equal width."""
+    return F.array(*[F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << width) - 1)) for low, width in _cuts()])
+
+
+def _near_blocks(fingerprint: Column, radius: int) -> Column:
+    """For each block, all values that a fingerprint within ``radius`` may have in its closest block."""
+    def near(block: Column, width: int) -> Column:
+        changes = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << width) - 1).cast("long")), lambda m: F.bit_count(m) <= radius // BLOCKS)
+        return F.transform(changes, lambda m: block.bitwiseXOR(m))
+
+    return F.array(*[near(_blocks(fingerprint)[i], width) for i, (_, width) in enumerate(_cuts())])
 
 
 def _common(a: str, b: str) -> Column:
@@ -108,7 +121,7 @@ def find_leaks(
     items = materialize(
         benchmark.select(F.col(item).alias("item"), _words(text_of(benchmark, item_text)).alias("words"))
         .distinct().where(F.size("words") > 0)
-        .select("item", F.size("words").alias("length"), _shingles("words").alias("shingles"), _simhash("words").alias("fingerprint"))
+        .select("item", F.xxhash64("item", "words").alias("item_row"), F.size("words").alias("length"), _shingles("words").alias("shingles"), _simhash("words").alias("fingerprint"))
     )
     places = _anchored_windows(docs, items, threshold, key, text).withColumnsRenamed({"key": "_key", "text_hash": "_hash"})
     suspects = docs.select(docs[key].alias("key"), F.xxhash64(text_of(docs, text)).alias("text_hash"), text_of(docs, text).alias("body"))
@@ -121,17 +134,20 @@ def find_leaks(
         .select("key", "text_hash", "window.*", F.slice("all_words", F.col("window.start") + 1, F.col("window.length")).alias("words"))
         .select("key", "text_hash", "start", "length", _shingles("words").alias("shingles"), _simhash("words").alias("fingerprint"))
     )
-    left = windows.withColumn("blocks", _blocks("fingerprint", radius)).select("*", F.posexplode("blocks").alias("block", "bits"))
-    right = items.withColumn("blocks", _blocks("fingerprint", radius)).select(
-        "item", "length", F.posexplode("blocks").alias("block", "bits"),
-        F.col("shingles").alias("item_shingles"), F.col("fingerprint").alias("item_fingerprint"), F.col("blocks").alias("item_blocks"),
-    )
-    # A pair that agrees in several blocks is taken at the first of them.
-    first_block = F.array_position(F.zip_with("blocks", "item_blocks", lambda a, b: a == b), True) == F.col("block") + 1
+    left = windows.select("*", F.posexplode(_blocks(F.col("fingerprint"))).alias("block", "bits"))
+    listed = items.select(
+        "item_row", "length", F.col("fingerprint").alias("item_fingerprint"),
+        F.posexplode(_near_blocks(F.col("fingerprint"), radius)).alias("block", "values"),
+    ).select("item_row", "length", "item_fingerprint", "block", F.explode("values").alias("bits"))
+    differing = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
+    # A pair that is close in several blocks is taken at the first of them.
+    first_block = F.array_position(F.transform(_blocks(differing), lambda b: F.bit_count(b) <= radius // BLOCKS), True) == F.col("block") + 1
     common = F.col("common")
     return (
-        left.join(right, ["length", "block", "bits"])
-        .where(first_block & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius))
+        left.join(listed, ["length", "block", "bits"])
+        .where(first_block & (F.bit_count(differing) <= radius))
+        .select("key", "text_hash", "start", "length", "shingles", "item_row")
+        .join(items.select("item_row", "item", F.col("shingles").alias("item_shingles")), "item_row")
         .withColumn("common", _common("shingles", "item_shingles"))
         .withColumn("similarity", common / (F.size("shingles") + F.size("item_shingles") - common))
         .where(F.col("similarity") >= threshold)

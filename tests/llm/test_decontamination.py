@@ -1,6 +1,8 @@
 import random
 
-from starmart.llm.decontamination import find_leaks, without_leaks
+from pyspark.sql import functions as F
+
+from starmart.llm.decontamination import RADIUS, _blocks, _near_blocks, find_leaks, without_leaks
 
 
 def shingles(words):
@@ -49,3 +51,18 @@ def test_empty_tables(spark, corpus):
     assert find_leaks(corpus([(1, "a b c d e f")]), none).count() == 0
     assert find_leaks(corpus([]), none).count() == 0
     assert without_leaks(corpus([(1, "a b c d e f")]), none).count() == 1
+
+
+def test_blocks_list_every_fingerprint_within_the_radius(spark):
+    rng = random.Random(3)
+    pairs = []
+    for distance in [0, 1, 3, 4, 10, 15, RADIUS, RADIUS] * 25:
+        a = rng.getrandbits(64)
+        b = a
+        for bit in rng.sample(range(64), distance):
+            b ^= 1 << bit
+        pairs.append([x - (1 << 64) if x >> 63 else x for x in (a, b)])
+    rows = spark.createDataFrame(pairs, "a long, b long").select(
+        F.zip_with(_blocks(F.col("a")), _near_blocks(F.col("b"), RADIUS), lambda block, near: F.array_contains(near, block)).alias("listed")
+    )
+    assert rows.where(~F.exists("listed", lambda x: x)).count() == 0
