@@ -31,10 +31,15 @@ def _words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
 
 
+def _shingle(word: Column, words: Column, at: Column) -> Column:
+    """Hash of the run of five words that starts with ``word``, the one at ``at``."""
+    return F.xxhash64(word, *[F.get(words, at + i) for i in range(1, SHINGLE_WORDS)])
+
+
 def _shingles(words: str) -> Column:
     """Hashes of all runs of five words in order; a shorter text has one run, an empty one none."""
     w = F.col(words)
-    runs = F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + j) for j in range(1, SHINGLE_WORDS)]))
+    runs = F.transform(w, lambda x, i: _shingle(x, w, i))
     return F.slice(runs, 1, F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.least(F.size(w), F.lit(1))))
 
 
@@ -87,8 +92,11 @@ def _anchored_windows(docs: DataFrame, items: DataFrame, threshold: float, key:
         .select("shingle", "offset", "length").distinct()
     )
     split = docs.select(*row_key(docs, key, text), _words(text_of(docs, text)).alias("words"))
-    places = split.select(
-        "key", "text_hash", F.size("words").alias("size"), F.posexplode(_shingles("words")).alias("at", "shingle")
+    # One row per word: Spark compiles this, unlike the function that makes a list of shingles.
+    places = (
+        split.select("key", "text_hash", "words", F.size("words").alias("size"), F.posexplode("words").alias("at", "word"))
+        .where(F.col("at") <= F.greatest(F.col("size") - SHINGLE_WORDS, F.lit(0)))
+        .select("key", "text_hash", "size", "at", _shingle(F.col("word"), F.col("words"), F.col("at")).alias("shingle"))
     )
     last = F.greatest(F.col("size") - F.col("length"), F.lit(0))
     start = F.greatest(F.least(F.col("at") - F.col("offset"), last), F.lit(0))
