@@ -49,9 +49,14 @@ class Pieces:
         self.lengths = np.array([len(b) for b in self.bytes_of])
         if any(re.search("[^▁]▁", p) for p in pieces):
             raise ValueError("a piece holds a space after another character")
+        word, followed = self._model.encode(["a", "a "])
+        self._space = followed[len(word):]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._model.encode(texts, num_threads=1)
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """Tokens of words that start with a space. The model adds that space by itself, but not to
+        an empty text: a lone space, as at the end of a text, has the tokens that it has after a word."""
+        found = self._model.encode([w[1:] for w in words], num_threads=1)
+        return [self._space if w == " " else tokens for w, tokens in zip(words, found)]
 
 
 def shared_cuts(a: np.ndarray, b: np.ndarray, intervals: np.ndarray) -> np.ndarray:
@@ -139,7 +144,7 @@ def align_words(words: list[str], first: ByteBpe, second: Pieces) -> Aligned:
     """The alignment of distinct words that start with a space. A word has no
     groups where the pieces of ``second``, which adds that space itself, are not
     the word's own bytes."""
-    pieces = second.encode([w[1:] for w in words])
+    pieces = second.encode(words)
     exact = [i for i, (w, b) in enumerate(zip(words, pieces)) if b"".join([second.bytes_of[t] for t in b]) == w.encode()]
     # Words that end in white space are encoded alone: the others don't depend on what follows.
     exact.sort(key=lambda i: words[i][-1].isspace())

@@ -92,5 +92,12 @@ def test_alignments_equal_a_plain_walk(corpus, library, monkeypatch, share):
     assert got == rows and sum(bool(g) for g, _ in expected) > 30
 
 
+def test_texts_that_end_in_a_single_space_are_aligned(corpus, library):
+    texts = ["foo ", "a b ", "a ", "foo"]
+    got = {r["doc_id"]: (r["n_a"], r["n_b"]) for r in align_tokens(corpus(list(enumerate(texts))), BPE, PIECES).collect()}
+    assert got == {i: tuple(sum(len(g[k]) for g in groups) for k in (0, 1)) for i, (groups, _) in enumerate(expected_alignments(texts, library))}
+    assert all(min(n) > 0 for n in got.values())
+
+
 def test_no_texts_to_align(corpus):
     assert count_links(align_tokens(corpus([]), BPE, PIECES)).count() == 0
