@@ -4,7 +4,7 @@ A text is split into paragraphs at blank lines. Wrapped lines are joined and
 comment marks dropped, so that a file header reads as one sentence. A sparse
 logistic regression over words and word pairs classifies stretches of each
 paragraph into a licence family or the unknown class. It learns from the notices
-below, set into text of the corpus, and from other stretches of the corpus. How
+below, set into text of the corpus, and from stretches of every other text. How
 sure it must be is calibrated on stretches that it has not learned from. A
 prediction counts if the stretch also holds most word pairs of one of the
 family's notices, and no other family's notice fits better.
@@ -46,8 +46,10 @@ UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *NOTICES]
 # Words in a stretch, and from one stretch to the next: one of them holds most of any notice.
 STRETCH, STEP = 20, 10
-#: How many stretches of other text each notice is set into for learning.
+#: How many stretches of other text each notice is set into for learning, at least.
 SETTINGS = 16
+# Stretches that one task learns from.
+TASK_STRETCHES = 50_000
 # Every notice above holds one of these words, so text without them needs no classifying.
 KEY_WORDS = ["license", "licensed", "permission", "redistribution"]
 COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|;+|--+|%+)[ \t]*"
@@ -56,6 +58,7 @@ COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|;+|--+|%+)[ \t]*"
 class LicenseModel(NamedTuple):
     classifier: PipelineModel
     least_chance: float
+    stretches: int  # of the corpus, learned from or held out
 
 
 def _words(text: Column) -> Column:
@@ -86,35 +89,34 @@ def _match(family: str) -> Column:
     return F.greatest(F.lit(0.0), *held)
 
 
-def learn_licenses(
-    docs: DataFrame, most_unknown: int = 5_000, features: int = 1 << 12, mistaken: float = 0.001, text: str = "text"
-) -> LicenseModel:
-    """Learn from the notices and from at most ``most_unknown`` stretches of the
-    corpus without a notice or a part of one, picked by hash from anywhere in the texts. Half of
-    these are held out. ``least_chance`` is set so that the share ``mistaken`` of
+def learn_licenses(docs: DataFrame, features: int = 1 << 12, mistaken: float = 0.001, text: str = "text") -> LicenseModel:
+    """Learn from the notices and from all texts of the corpus: every stretch that
+    holds a key word and one from anywhere in each text, unless it has a notice or a part of
+    one. Half of these are held out. ``least_chance`` is set so that the share ``mistaken`` of
     them would pass as a notice, within 0.05 and 0.9."""
     spark = docs.sparkSession
-    total = max(docs.count(), 1)
-    # About as many texts as are wanted, before anything is sorted.
-    order = F.xxhash64(text_of(docs, text))
-    some = docs.where(F.pmod(order, F.lit(1_000_000)) < max(1, min(1_000_000, 1_000_000 * most_unknown // total)))
-    body = some.select(F.xxhash64(text_of(some, text)).alias("order"), _words(text_of(some, text)).alias("_all")).where(F.size("_all") > 1)
+    body = docs.select(F.xxhash64(text_of(docs, text)).alias("order"), _words(text_of(docs, text)).alias("_all")).where(F.size("_all") > 1)
     start = F.pmod(F.col("order"), F.greatest(F.size("_all"), F.lit(1))).cast("int") + 1
     anywhere = body.select("order", F.slice("_all", start, STRETCH).alias("words"))
-    speaking = _stretches(some, text).select(F.xxhash64("words").alias("order"), "words")
+    speaking = _stretches(docs, text).select(F.xxhash64("words").alias("order"), "words")
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     plain = pairs.transform(anywhere.unionAll(speaking)).where(F.greatest(*[_match(f) for f in NOTICES]) < 0.3)
-    unknown = materialize(plain.select("order", "words").orderBy("order").limit(most_unknown))
+    unknown = materialize(plain.select("order", "words"))
+    total = unknown.count()
+    held_out = F.pmod(F.xxhash64("order"), F.lit(2)) == 1
+    learned = unknown.where(~held_out)
 
     said = [(float(FAMILIES.index(f)), o + n) for f, notices in NOTICES.items() for n in notices for o in OPENINGS] + [(0.0, s) for s in ORDINARY]
-    notices = spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("notice")) for f, t in said]))).select("family", _words(F.col("notice")).alias("notice"))
-    # Each notice alone and within a few stretches of other text.
-    around = unknown.where(F.size("words") > 1).orderBy("order").limit(SETTINGS).select("words").collect()
-    halves = [(r["words"][:cut], r["words"][cut:-4]) for i, r in enumerate(around) for cut in [STRETCH * i // SETTINGS]] + [([], [])]
-    settings = F.array(*[F.struct(F.array(*map(F.lit, a)).cast("array<string>").alias("a"), F.array(*map(F.lit, b)).cast("array<string>").alias("b")) for a, b in halves])
-    known = notices.withColumn("_in", F.explode(settings)).select("family", F.concat("_in.a", "notice", "_in.b").alias("words"))
-    held_out = F.pmod(F.xxhash64("order"), F.lit(2)) == 1
-    both = known.unionAll(unknown.where(~held_out).select(F.lit(0.0), "words"))
+    notices = spark.range(1).select(F.posexplode(F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("notice")) for f, t in said])).alias("number", "said"))
+    notices = notices.select("number", "said.family", _words(F.col("said.notice")).alias("notice"))
+    # Each notice alone and within other text. Every stretch takes some notices, so that each notice is set into enough of them.
+    each = min(len(said), -(-2 * SETTINGS * len(said) // max(total, 1)))
+    taken = learned.select("order", "words", F.explode(F.sequence(F.lit(0), F.lit(each - 1))).alias("_turn"))
+    taken = taken.withColumn("number", F.pmod(F.col("order") % len(said) + F.col("_turn"), F.lit(len(said))).cast("int"))
+    cut = F.pmod(F.xxhash64("order", "_turn"), F.lit(STRETCH)).cast("int")
+    rest = F.slice("words", cut + 1, F.greatest(F.size("words") - cut - 4, F.lit(0)))
+    within = taken.join(F.broadcast(notices), "number").select("family", F.concat(F.slice("words", F.lit(1), cut), "notice", rest).alias("words"))
+    both = notices.select("family", F.col("notice").alias("words")).unionAll(within).unionAll(learned.select(F.lit(0.0), "words"))
     sizes = both.groupBy("family").agg((F.lit(1.0) / F.count(F.lit(1))).alias("weight"))
     classifier = Pipeline(stages=[
         pairs,
@@ -122,10 +124,12 @@ def learn_licenses(
         HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=features, binary=True),
         VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
         LogisticRegression(labelCol="family", featuresCol="features", weightCol="weight", regParam=1e-4, maxIter=50),
-    ]).fit(materialize(both.join(sizes, "family").repartition(4)))
+    ]).fit(materialize(both.join(F.broadcast(sizes), "family").repartition(max(4, total // TASK_STRETCHES))))
     chance = F.array_max(F.slice(vector_to_array(F.col("probability")), 2, len(NOTICES)))
-    passed = classifier.transform(unknown.where(held_out)).agg(F.percentile(chance, F.lit(1 - mistaken))).first()[0]
-    return LicenseModel(classifier, min(max(passed or 0.0, 0.05), 0.9))
+    # Equal chances are counted first, so that the percentile of any number of stretches is read from a short list.
+    chances = classifier.transform(unknown.where(held_out)).groupBy(F.round(chance, 4).alias("chance")).agg(F.count(F.lit(1)).alias("n"))
+    passed = chances.agg(F.percentile("chance", F.lit(1 - mistaken), F.col("n"))).first()[0]
+    return LicenseModel(classifier, min(max(passed or 0.0, 0.05), 0.9), total)
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel, least_match: float = 0.7, key: str = "doc_id", text: str = "text") -> DataFrame:

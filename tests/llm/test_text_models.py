@@ -213,3 +213,10 @@ def test_license_notices_within_paragraphs(corpus):
     assert {(i, f) for i, f in expected if i < 100} <= found <= expected and len(found) >= 0.9 * len(expected), (sorted(expected - found), sorted(found - expected), model.least_chance)
     assert licenses.find_licenses(corpus([]), model).count() == 0
     assert licenses.find_licenses(docs, licenses.learn_licenses(corpus([]))).count() > 0
+
+
+def test_licenses_are_learned_from_every_text(spark):
+    docs = spark.range(7_000).select(F.concat(F.lit("a public meeting number "), F.col("id").cast("string")).alias("text"))
+    speaking = spark.range(50).select(F.concat(F.lit("the permission of clerk "), F.col("id").cast("string")).alias("text"))
+    # A text that speaks of permission gives that stretch and one from anywhere in it.
+    assert licenses.learn_licenses(docs.unionAll(speaking)).stretches == 7_000 + 2 * 50
