@@ -173,3 +173,19 @@ def test_validation_keeps_what_was_read(spark, scratch):
     ]
     good = read_table(spark, f"{scratch}/checked", "accepted_sale_records")
     assert good.collect() == typed_sale_records(read_table(spark, scratch, "sale_records").where("id = '1'")).collect()
+
+
+def test_new_records_are_told_apart_without_a_shuffle(spark):
+    from starmart.streaming.star_load import not_loaded
+
+    rows = [("a.csv", 1, 1), ("a.csv", 2, 2), ("b.csv", 1, 3), ("b.csv", 1, 3), (None, 1, 4)]
+    flat = spark.createDataFrame(rows, "src_file string, src_mtime int, id int")
+    registry = spark.createDataFrame([("a.csv", 1), ("b.csv", 2), (None, 1)], "src_file string, src_mtime int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = not_loaded(flat, registry)
+        assert sorted(r.id for r in found.collect()) == [2, 3, 3, 4]
+        assert "hashpartitioning" not in found._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
